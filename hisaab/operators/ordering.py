@@ -19,8 +19,9 @@ _INDEX_MASK = (1 << 33) - 1
 
 def global_positions(df: DataFrame, order: list[Column | str], name: str = "position",
                      partitions: int | None = None) -> DataFrame:
-    """Add ``name``: 1, 2, 3 ... in ``order`` over the whole DataFrame."""
-    cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    """Add ``name``: 1, 2, 3 ... in ascending ``order`` (nulls last) over the
+    whole DataFrame."""
+    cols = [(F.col(c) if isinstance(c, str) else c).asc_nulls_last() for c in order]
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
               .withColumn("_part", F.spark_partition_id())
