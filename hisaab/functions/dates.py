@@ -14,8 +14,8 @@ FY_MONTHS = ["April", "May", "June", "July", "August", "September",
 
 # Accepted ledger date shapes: yyyy-M-d, optionally followed by a space or T
 # and H:mm:ss; or M/d/yyyy.
-_ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})(?:[ T]([0-9]{1,2}):([0-9]{2}):([0-9]{2}))?$"
-_US = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+LEDGER_DATE_SHAPE = (r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}:[0-9]{2})?"
+                     r"|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4})$")
 
 
 def parse_ledger_date(col: Column) -> Column:
@@ -23,22 +23,24 @@ def parse_ledger_date(col: Column) -> Column:
 
     The text is trimmed first. Time of day is checked and then dropped.
     Impossible dates (2024-02-30, month 31) give null, as do blanks and nulls.
-    Written with regular expressions and a strict ``try_to_date`` so the
-    result never depends on the order of rows or on the first value seen.
+    The result never depends on the order of rows or on the first value seen.
+
+    One regular expression checks the shape; the fields are then cut with
+    literal operations (separator translation and a one-character split), and
+    a strict ``try_to_date`` rejects impossible dates.
     """
     s = strip_outer(col)
-    iso = s.rlike(_ISO)
-    us = s.rlike(_US)
-    year = F.when(iso, F.regexp_extract(s, _ISO, 1)).when(us, F.regexp_extract(s, _US, 3))
-    month = F.when(iso, F.regexp_extract(s, _ISO, 2)).when(us, F.regexp_extract(s, _US, 1))
-    day = F.when(iso, F.regexp_extract(s, _ISO, 3)).when(us, F.regexp_extract(s, _US, 2))
-    hour = F.regexp_extract(s, _ISO, 4)
-    minute = F.regexp_extract(s, _ISO, 5)
-    second = F.regexp_extract(s, _ISO, 6)
-    time_ok = (~iso) | (hour == "") | (
-        (hour.cast("int") <= 23) & (minute.cast("int") <= 59) & (second.cast("int") <= 59))
-    text = F.concat_ws("-", year, F.lpad(month, 2, "0"), F.lpad(day, 2, "0"))
-    return F.when(time_ok, F.try_to_date(text, "yyyy-MM-dd"))
+    shape_ok = s.rlike(LEDGER_DATE_SHAPE)
+    parts = F.split(F.translate(s, "/T: ", "----"), "-", -1)
+    us = s.contains("/")
+    year = F.when(us, F.get(parts, 2)).otherwise(F.get(parts, 0))
+    month = F.when(us, F.get(parts, 0)).otherwise(F.get(parts, 1))
+    day = F.when(us, F.get(parts, 1)).otherwise(F.get(parts, 2))
+    clock = F.coalesce(
+        (F.get(parts, 3).try_cast("int") <= 23) & (F.get(parts, 4).try_cast("int") <= 59)
+        & (F.get(parts, 5).try_cast("int") <= 59), F.lit(True))
+    text = F.concat_ws("-", year, month, day)
+    return F.when(shape_ok & clock, F.try_to_date(text, "yyyy-M-d"))
 
 
 def fiscal_year_start(date: Column) -> Column:

@@ -5,9 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Outer white space as Unicode defines it: spaces, tabs, line breaks and the
-# other separator characters. Spark's ``trim`` removes only ASCII spaces.
-_OUTER_SPACE = r"(?U)^\s+|\s+$"
+# White space removed at the ends of typed text: ASCII space, tab, line feed,
+# vertical tab, form feed, carriage return, and the Unicode spaces no-break
+# (U+00A0), en quad to hair space (U+2000-U+200A), narrow no-break (U+202F),
+# medium mathematical (U+205F), ideographic (U+3000) and line/paragraph
+# separators (U+2028, U+2029). Spark's ``trim`` removes only ASCII spaces.
+WHITE_SPACE = (" \t\n\u000b\f\r\u00a0\u1680\u2000\u2001\u2002\u2003\u2004\u2005"
+               "\u2006\u2007\u2008\u2009\u200a\u2028\u2029\u202f\u205f\u3000")
 
 # A plain decimal numeral: optional sign, digits with an optional fraction, or
 # a bare fraction. No exponent, currency sign, grouping or words.
@@ -15,8 +19,8 @@ PLAIN_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
 
 
 def strip_outer(col: Column) -> Column:
-    """Remove leading and trailing white space, keeping nulls null."""
-    return F.regexp_replace(col, _OUTER_SPACE, "")
+    """Remove leading and trailing white space, keeping nulls null (no regex)."""
+    return F.btrim(col, F.lit(WHITE_SPACE))
 
 
 def title_case(col: Column) -> Column:
@@ -46,7 +50,7 @@ def parse_decimal(col: Column, precision: int, scale: int,
     ``scale`` places. Anything else (currency signs, words, blank, null, or a
     value too large for the type) gives ``default``.
     """
-    cleaned = strip_outer(F.regexp_replace(col, ",", ""))
+    cleaned = strip_outer(F.replace(col, F.lit(","), F.lit("")))
     parsed = F.when(cleaned.rlike(PLAIN_DECIMAL),
                     cleaned.try_cast(f"decimal({precision},{scale})"))
     if default is None:
@@ -56,7 +60,7 @@ def parse_decimal(col: Column, precision: int, scale: int,
 
 def is_plain_decimal(col: Column) -> Column:
     """True when the text, without commas and outer space, is a plain numeral."""
-    cleaned = strip_outer(F.regexp_replace(col, ",", ""))
+    cleaned = strip_outer(F.replace(col, F.lit(","), F.lit("")))
     return F.coalesce(cleaned.rlike(PLAIN_DECIMAL), F.lit(False))
 
 

@@ -26,7 +26,11 @@ CLEAN_COLUMNS = ["seq", "owner_id", "id", "txn_date", "type", "category", "amoun
                  "details", "bank", "arrived_at", "year", "fy", "month"]
 
 
-def clean_ledger(entries: DataFrame) -> DataFrame:
+# Raw columns the clean ledger passes through unchanged.
+PASS_THROUGH = ["id", "type", "category", "details", "bank", "arrived_at"]
+
+
+def clean_ledger(entries: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Typed, cleaned ledger: one row per distinct ``seq``.
 
     Dates are parsed leniently (see ``parse_ledger_date``) and rows whose date
@@ -35,22 +39,31 @@ def clean_ledger(entries: DataFrame) -> DataFrame:
     April-March ``fy``. Re-delivered copies (same ``seq``) count once, while
     double submissions (new ``seq``) both stay.
 
-    Parsing and the date filter run before the de-duplication shuffle, so the
-    shuffle carries typed, already filtered rows.
+    ``keep`` names the raw columns to pass through (default: all of
+    ``PASS_THROUGH``); reports pass only what they use, so the
+    de-duplication shuffle carries typed, narrow rows.
+
+    In batch, copies are removed with ``distinct()`` over the kept columns:
+    rows with one ``seq`` are identical copies, so this equals de-duplication
+    by ``seq``, and as a hash aggregate it collapses copies map-side, so even a
+    row re-delivered millions of times never reaches one task in bulk. A
+    stream de-duplicates by ``seq`` alone, which keeps its state to one key
+    per ledger row.
     """
-    txn_date = parse_ledger_date(F.col("txn_date"))
-    typed = (entries
-             .select("seq", "owner_id", "id", txn_date.alias("txn_date"), "type", "category",
-                     parse_decimal(F.col("amount"), 18, 2, 0).alias("amount"),
-                     "details", "bank", "arrived_at")
-             .filter(F.col("txn_date").isNotNull())
-             .dropDuplicates(["seq"]))
-    return typed.select(
-        *CLEAN_COLUMNS[:10],
-        F.year("txn_date").alias("year"),
-        fiscal_year(F.col("txn_date")).alias("fy"),
-        month_name(F.col("txn_date")).alias("month"),
-    )
+    keep = PASS_THROUGH if keep is None else [c for c in PASS_THROUGH if c in keep]
+    typed = entries.select(
+        "seq", "owner_id", *[c for c in keep if c in ("id",)],
+        parse_ledger_date(F.col("txn_date")).alias("txn_date"),
+        *[c for c in keep if c in ("type", "category")],
+        parse_decimal(F.col("amount"), 18, 2, 0).alias("amount"),
+        *[c for c in keep if c in ("details", "bank", "arrived_at")],
+    ).filter(F.col("txn_date").isNotNull())
+    unique = typed.dropDuplicates(["seq"]) if entries.isStreaming else typed.distinct()
+    return unique.withColumns({
+        "year": F.year("txn_date"),
+        "fy": fiscal_year(F.col("txn_date")),
+        "month": month_name(F.col("txn_date")),
+    })
 
 
 def filter_period(ledger: DataFrame, fy: str | None = None, month: str | None = None) -> DataFrame:
@@ -216,7 +229,7 @@ def expense_percentiles(ledger: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def ledger_validation(entries: DataFrame) -> DataFrame:
     """Per household, raw rows that cleaning drops or silently repairs."""
-    distinct = entries.select("seq", "owner_id", "txn_date", "amount", "type").dropDuplicates(["seq"])
+    distinct = entries.select("seq", "owner_id", "txn_date", "amount", "type").distinct()
     bad_date = parse_ledger_date(F.col("txn_date")).isNull()
     bad_amount = ~is_plain_decimal(F.col("amount"))
     unknown = ~F.coalesce(F.col("type").isin(LEDGER_TYPES), F.lit(False))
@@ -255,7 +268,7 @@ def duplicate_submission_flags(entries: DataFrame, window_seconds: int = 120) ->
     (content, bucket) with no loss.
     """
     width = int(window_seconds)
-    rows = (entries.dropDuplicates(["seq"])
+    rows = (entries.distinct()
             .withColumn("_t", _ntz_micros(F.col("arrived_at")))
             .withColumn("_bucket", F.floor(F.col("_t") / F.lit(width * 1_000_000))))
     own = rows.withColumn("_own", F.lit(True))

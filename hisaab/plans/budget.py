@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hisaab.functions import FY_MONTHS
 from hisaab.operators import budget as ops
-from hisaab.plans.common import REPORT_FY, clean_ledger
+from hisaab.plans.common import CATEGORY_KEEP, REPORT_FY, clean_ledger
 from hisaab.session import fresh_dir
 from hisaab.sources import read_table, table_path, write_snapshot
 
@@ -58,4 +58,5 @@ def budget_upsert(spark: SparkSession, root: str, target: str | None = None) ->
 
 def budget_vs_actual(spark: SparkSession, root: str, fy: str = REPORT_FY) -> DataFrame:
     """Monthly budget against actual ledger amounts for one fiscal year."""
-    return ops.budget_vs_actual(budget_long(spark, root), clean_ledger(spark, root), fy)
+    return ops.budget_vs_actual(budget_long(spark, root), clean_ledger(spark, root, CATEGORY_KEEP),
+                                fy)

@@ -18,8 +18,15 @@ PRICE_FEED_START = "2023-01-01"
 BENCHMARK_SYMBOL = "^IDX50"
 
 
-def clean_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return ledger_ops.clean_ledger(read_table(spark, root, "ledger_entries"))
+def clean_ledger(spark: SparkSession, root: str, keep: list[str] | None = None) -> DataFrame:
+    """The clean ledger, passing through only the raw columns in ``keep``."""
+    return ledger_ops.clean_ledger(read_table(spark, root, "ledger_entries"), keep)
+
+
+# Raw columns each family of reports needs from the clean ledger.
+TOTALS_KEEP = ["type"]
+CATEGORY_KEEP = ["type", "category"]
+TRADE_KEEP = ["category", "details"]
 
 
 def households(spark: SparkSession, root: str) -> DataFrame:
@@ -31,7 +38,7 @@ def clean_splits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def trades(spark: SparkSession, root: str) -> DataFrame:
-    return portfolio_ops.portfolio_trades(clean_ledger(spark, root))
+    return portfolio_ops.portfolio_trades(clean_ledger(spark, root, TRADE_KEEP))
 
 
 def held_tickers(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from hisaab.functions import fiscal_year, format_rupees
 from hisaab.operators import ledger as ops
 from hisaab.operators.splits import amount_owed, pending_debts
-from hisaab.plans.common import REPORT_AS_OF, REPORT_FY, clean_ledger, clean_splits, households
+from hisaab.plans.common import (CATEGORY_KEEP, REPORT_AS_OF, REPORT_FY, TOTALS_KEEP,
+                                 clean_ledger, clean_splits, households)
 from hisaab.session import fresh_dir
 from hisaab.sources import read_table, table_path, write_partitions
 
@@ -21,19 +22,19 @@ def clean_ledger_table(spark: SparkSession, root: str, target: str | None = None
     stored once. Returns the stored table.
     """
     target = target or fresh_dir(spark, "clean_ledger")
-    clean = clean_ledger(spark, root)
+    clean = clean_ledger(spark, root).select(*ops.CLEAN_COLUMNS)
     write_partitions(clean, target, ["fy"], inputs=[table_path(root, "ledger_entries")])
     return spark.read.parquet(target).select(*ops.CLEAN_COLUMNS)
 
 
 def fiscal_year_totals(spark: SparkSession, root: str) -> DataFrame:
     """Income, expenses, savings and net balance per household and fiscal year."""
-    return ops.type_totals(clean_ledger(spark, root), ["owner_id", "fy"])
+    return ops.type_totals(clean_ledger(spark, root, TOTALS_KEEP), ["owner_id", "fy"])
 
 
 def monthly_type_totals(spark: SparkSession, root: str) -> DataFrame:
     """Income, expenses, savings and net balance per household, fiscal year and month."""
-    return ops.type_totals(clean_ledger(spark, root), ["owner_id", "fy", "month"])
+    return ops.type_totals(clean_ledger(spark, root, TOTALS_KEEP), ["owner_id", "fy", "month"])
 
 
 def ledger_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -43,25 +44,25 @@ def ledger_validation(spark: SparkSession, root: str) -> DataFrame:
 
 def category_totals(spark: SparkSession, root: str) -> DataFrame:
     """Sum and count per household, fiscal year, type and category."""
-    return ops.category_totals(clean_ledger(spark, root))
+    return ops.category_totals(clean_ledger(spark, root, CATEGORY_KEEP))
 
 
 def category_shares(spark: SparkSession, root: str) -> DataFrame:
     """Category fractions of each household's positive type totals per fiscal year."""
-    return ops.category_shares(clean_ledger(spark, root), ["owner_id", "fy"]).select(
+    return ops.category_shares(clean_ledger(spark, root, CATEGORY_KEEP), ["owner_id", "fy"]).select(
         "owner_id", "fy", "type", "category", "amount", "share")
 
 
 def category_breakdown(spark: SparkSession, root: str) -> DataFrame:
     """Donut slices per household, fiscal year and type, small categories folded."""
-    return ops.category_breakdown(clean_ledger(spark, root), ["owner_id", "fy"]).select(
+    return ops.category_breakdown(clean_ledger(spark, root, CATEGORY_KEEP), ["owner_id", "fy"]).select(
         "owner_id", "fy", "type", "category", "is_other", "amount", "share")
 
 
 def dashboard_breakdowns(spark: SparkSession, root: str, fy: str | None = REPORT_FY,
                          month: str | None = None) -> DataFrame:
     """The dashboard's three donut charts for every household and one period."""
-    period = ops.filter_period(clean_ledger(spark, root), fy, month)
+    period = ops.filter_period(clean_ledger(spark, root, CATEGORY_KEEP), fy, month)
     return ops.category_breakdown(period, ["owner_id"]).select(
         "owner_id", "type", "category", "is_other", "amount", "share")
 
@@ -71,7 +72,7 @@ def dashboard_kpis(spark: SparkSession, root: str, fy: str | None = REPORT_FY,
     """Headline figures per household for one period, plus gross pending debt
     over all dates. Every household gets a row; idle ones show zeros."""
     owners = households(spark, root)
-    period = ops.filter_period(clean_ledger(spark, root), fy, month)
+    period = ops.filter_period(clean_ledger(spark, root, TOTALS_KEEP), fy, month)
     owed = amount_owed(pending_debts(clean_splits(spark, root), owners), ["owner_id"])
     return (ops.zero_filled_totals(owners, period)
             .join(owed.select("owner_id", F.col("owed").alias("owed_pending")), "owner_id", "left"))
@@ -80,18 +81,19 @@ def dashboard_kpis(spark: SparkSession, root: str, fy: str | None = REPORT_FY,
 def month_across_years_totals(spark: SparkSession, root: str, month: str = "March") -> DataFrame:
     """Totals per household for one month name summed across all years."""
     owners = households(spark, root)
-    return ops.zero_filled_totals(owners, ops.filter_period(clean_ledger(spark, root), None, month))
+    return ops.zero_filled_totals(
+        owners, ops.filter_period(clean_ledger(spark, root, TOTALS_KEEP), None, month))
 
 
 def categories_by_type(spark: SparkSession, root: str) -> DataFrame:
     """Each household's categories per type in order of first appearance."""
-    return ops.categories_by_type(clean_ledger(spark, root))
+    return ops.categories_by_type(clean_ledger(spark, root, CATEGORY_KEEP))
 
 
 def fiscal_year_list(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
     """Fiscal years per household for the period filter, newest first."""
     current = fiscal_year(F.to_date(F.lit(as_of)))
-    return ops.fiscal_year_list(clean_ledger(spark, root), households(spark, root), current)
+    return ops.fiscal_year_list(clean_ledger(spark, root, []), households(spark, root), current)
 
 
 def format_money_report(spark: SparkSession, root: str) -> DataFrame:
@@ -104,17 +106,17 @@ def format_money_report(spark: SparkSession, root: str) -> DataFrame:
 
 def platform_category_mix(spark: SparkSession, root: str) -> DataFrame:
     """Positive amounts, household counts and shares per fy, type and category."""
-    return ops.platform_category_mix(clean_ledger(spark, root))
+    return ops.platform_category_mix(clean_ledger(spark, root, CATEGORY_KEEP))
 
 
 def back_dated_restatements(spark: SparkSession, root: str) -> DataFrame:
     """Rows that landed after their fiscal year closed, per household and year."""
-    return ops.back_dated_restatements(clean_ledger(spark, root))
+    return ops.back_dated_restatements(clean_ledger(spark, root, ["arrived_at"]))
 
 
 def expense_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate median and 90th percentile of expenses per fy and category."""
-    return ops.expense_percentiles(clean_ledger(spark, root))
+    return ops.expense_percentiles(clean_ledger(spark, root, CATEGORY_KEEP))
 
 
 def duplicate_submission_flags(spark: SparkSession, root: str,

@@ -25,7 +25,7 @@ def portfolio_holdings(spark: SparkSession, root: str) -> DataFrame:
 
 def trade_tag_rejects(spark: SparkSession, root: str) -> DataFrame:
     """Notes that look like trade tags but give no trade or no usable quantity."""
-    return ops.trade_tag_rejects(clean_ledger(spark, root))
+    return ops.trade_tag_rejects(clean_ledger(spark, root, ["details"]))
 
 
 def base_symbols(spark: SparkSession, root: str) -> DataFrame:

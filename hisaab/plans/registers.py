@@ -61,7 +61,7 @@ def load_workbook_counts(spark: SparkSession, root: str) -> DataFrame:
     """
     budget = read_table(spark, root, "budget_matrix")
     tables = {
-        "ledger": clean_ledger(spark, root),
+        "ledger": clean_ledger(spark, root, []),
         "budget": budget,
         "budget_long": budget_ops.budget_long_form(budget_ops.budget_matrix_typed(budget)),
         "splits": clean_splits(spark, root),

@@ -36,16 +36,17 @@ def _paths(spark: SparkSession, name: str, work: str | None) -> tuple[str, str]:
     return f"{base}/output", f"{base}/checkpoint"
 
 
-def ledger_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    """Clean ledger rows as a stream, each ``seq`` once."""
-    return ledger_ops.clean_ledger(read_stream(spark, root, "ledger_entries", max_files))
+def ledger_stream(spark: SparkSession, root: str, keep: list[str] | None = None,
+                  max_files: int | None = None) -> DataFrame:
+    """Clean ledger rows as a stream, each ``seq`` once (see ``clean_ledger``)."""
+    return ledger_ops.clean_ledger(read_stream(spark, root, "ledger_entries", max_files), keep)
 
 
 def run_ledger_live_totals(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Monthly income, expenses, savings and net balance per household."""
     out, ckpt = _paths(spark, "ledger_live_totals", work)
     keys = ["owner_id", "fy", "month"]
-    updates = ledger_ops.type_totals(ledger_stream(spark, root), keys)
+    updates = ledger_ops.type_totals(ledger_stream(spark, root, ["type"]), keys)
     start_changelog(updates, out, ckpt, "ledger_live_totals").awaitTermination()
     return current_values(spark, out, keys, TOTAL_COLUMNS)
 
@@ -54,7 +55,7 @@ def run_live_category_totals(spark: SparkSession, root: str, work: str | None =
     """Per-category sums per household, fiscal year and type."""
     out, ckpt = _paths(spark, "live_category_totals", work)
     keys = ["owner_id", "fy", "type", "category"]
-    updates = ledger_ops.category_totals(ledger_stream(spark, root))
+    updates = ledger_ops.category_totals(ledger_stream(spark, root, ["type", "category"]))
     start_changelog(updates, out, ckpt, "live_category_totals").awaitTermination()
     return current_values(spark, out, keys, ["amount", "rows"])
 
@@ -63,7 +64,8 @@ def run_live_holdings(spark: SparkSession, root: str, work: str | None = None) -
     """Net holdings per household and ticker from trade-tagged ledger rows."""
     out, ckpt = _paths(spark, "live_holdings", work)
     keys = ["owner_id", "ticker"]
-    updates = portfolio_ops.holdings(portfolio_ops.portfolio_trades(ledger_stream(spark, root)))
+    updates = portfolio_ops.holdings(portfolio_ops.portfolio_trades(
+        ledger_stream(spark, root, ["category", "details"])))
     start_changelog(updates, out, ckpt, "live_holdings").awaitTermination()
     return current_values(spark, out, keys, ["qty", "trades"])
 
