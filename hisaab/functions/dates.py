@@ -18,29 +18,27 @@ LEDGER_DATE_SHAPE = (r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}:
                      r"|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4})$")
 
 
+# Strict datetime patterns of the two shapes (time of day optional, then dropped).
+_ISO_PATTERN = "yyyy-M-d[ H:mm:ss]['T'H:mm:ss]"
+_US_PATTERN = "M/d/yyyy"
+
+
 def parse_ledger_date(col: Column) -> Column:
     """Parse typed date text into a DATE, or null when it does not parse.
 
     The text is trimmed first. Time of day is checked and then dropped.
-    Impossible dates (2024-02-30, month 31) give null, as do blanks and nulls.
-    The result never depends on the order of rows or on the first value seen.
-
-    One regular expression checks the shape; the fields are then cut with
-    literal operations (separator translation and a one-character split), and
-    a strict ``try_to_date`` rejects impossible dates.
+    Impossible dates (2024-02-30, month 31, hour 25) give null, as do blanks
+    and nulls. The result never depends on the order of rows or on the first
+    value seen.
+
+    One regular expression checks the shape; strict ``try_to_date`` patterns
+    then validate and convert. The expression has no repeated costly parts,
+    so it stays cheap where Spark evaluates it twice (a null-date filter
+    pushed below the projection that computes it).
     """
     s = strip_outer(col)
-    shape_ok = s.rlike(LEDGER_DATE_SHAPE)
-    parts = F.split(F.translate(s, "/T: ", "----"), "-", -1)
-    us = s.contains("/")
-    year = F.when(us, F.get(parts, 2)).otherwise(F.get(parts, 0))
-    month = F.when(us, F.get(parts, 0)).otherwise(F.get(parts, 1))
-    day = F.when(us, F.get(parts, 1)).otherwise(F.get(parts, 2))
-    clock = F.coalesce(
-        (F.get(parts, 3).try_cast("int") <= 23) & (F.get(parts, 4).try_cast("int") <= 59)
-        & (F.get(parts, 5).try_cast("int") <= 59), F.lit(True))
-    text = F.concat_ws("-", year, month, day)
-    return F.when(shape_ok & clock, F.try_to_date(text, "yyyy-M-d"))
+    return F.when(s.rlike(LEDGER_DATE_SHAPE),
+                  F.coalesce(F.try_to_date(s, _ISO_PATTERN), F.try_to_date(s, _US_PATTERN)))
 
 
 def fiscal_year_start(date: Column) -> Column:
