@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hisaab.functions import local_date, strip_outer, title_case, to_decimal
 from hisaab.functions.text import PLAIN_DECIMAL
-from hisaab.operators.ordering import global_positions
+from hisaab.operators.ordering import global_positions, spread
 
 # Exchange-local time of the quote feed, minutes east of UTC (UTC+05:30).
 EXCHANGE_UTC_OFFSET_MINUTES = 330
@@ -163,14 +163,19 @@ def daily_calendar(daily: DataFrame, as_of: str) -> DataFrame:
     as_of_d = F.to_date(F.lit(as_of))
     in_range = daily.filter(F.col("price_date") <= as_of_d)
     spans = in_range.groupBy("symbol").agg(F.min("price_date").alias("_first"))
-    days = spans.select("symbol", F.explode(F.sequence("_first", as_of_d)).alias("price_date"))
+    days = spread(spans).select(
+        "symbol", F.explode(F.sequence("_first", as_of_d)).alias("price_date"))
     seen = in_range.filter(F.col("close").isNotNull()).select(
         "symbol", "price_date", F.col("close").alias("_obs"))
-    by_day = Window.partitionBy("symbol").orderBy("price_date")
-    before = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    after = by_day.rowsBetween(Window.currentRow, Window.unboundedFollowing)
-    filled = F.coalesce(F.last("_obs", ignorenulls=True).over(before),
-                        F.first("_obs", ignorenulls=True).over(after))
+    # Forward fill: a running frame, computed incrementally. Backward fill of
+    # a leading gap: the earliest observed close, one aggregate over the whole
+    # symbol (an "unbounded following" frame would be recomputed per row).
+    running = (Window.partitionBy("symbol").orderBy("price_date")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    whole = Window.partitionBy("symbol")
+    filled = F.coalesce(F.last("_obs", ignorenulls=True).over(running),
+                        F.min_by("_obs", F.when(F.col("_obs").isNotNull(), F.col("price_date")))
+                        .over(whole))
     return (days.join(seen, ["symbol", "price_date"], "left")
             .select("symbol", "price_date", filled.cast("decimal(18,4)").alias("close"),
                     F.col("_obs").isNotNull().alias("observed")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hisaab.operators.ordering import spread
 from hisaab.functions import (base_symbol, date_part, fiscal_year, month_name, quote_symbol,
                               sale_note, tag_asset_class, tag_qty, tag_qty_text, tag_ticker,
                               to_decimal)
@@ -128,11 +129,13 @@ def portfolio_value_history(trades: DataFrame, calendar: DataFrame, start: str,
     """Daily market value of every household's holdings.
 
     Per (owner, ticker) the held quantity is a running sum of daily quantity
-    changes, cut into constant segments between trade dates. Each segment is
-    expanded to its days within ``[start, as_of]`` and priced by an equi-join
-    with the gap-filled calendar on (quote symbol, day); values are summed per
-    (owner, day) and rounded once. A day spine per household (from the later
-    of ``start`` and its first trade) keeps days without priced holdings at 0.
+    changes, cut into constant segments between trade dates. Segments are
+    first matched to the span of their quote symbol's price calendar (one row
+    per symbol, so unpriced tickers never expand), then expanded to their
+    priced days within ``[start, as_of]`` and priced by an equi-join with the
+    calendar on (quote symbol, day). Values are summed per (owner, day) and
+    rounded once. A day spine per household (from the later of ``start`` and
+    its first trade) keeps days without priced holdings at 0.
     """
     start_d, as_of_d = F.to_date(F.lit(start)), F.to_date(F.lit(as_of))
     changes = (trades.groupBy("owner_id", "ticker", "txn_date")
@@ -142,22 +145,27 @@ def portfolio_value_history(trades: DataFrame, calendar: DataFrame, start: str,
                 .withColumn("_held", F.sum("_delta").over(
                     per_pair.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
                 .withColumn("_until", F.date_sub(F.lead("txn_date").over(per_pair), 1))
-                .withColumn("_from", F.greatest(F.col("txn_date"), start_d))
-                .withColumn("_to", F.least(F.coalesce(F.col("_until"), as_of_d), as_of_d))
-                .filter((F.col("_from") <= F.col("_to")) & (F.col("_held") != 0))
+                .filter(F.col("_held") != 0)
                 .withColumn("quote_symbol", quote_symbol(F.col("ticker"))))
-    days = segments.select(
-        "owner_id", "ticker", "quote_symbol", "_held",
+    spans = calendar.groupBy(F.col("symbol").alias("quote_symbol")).agg(
+        F.min("price_date").alias("_priced_from"), F.max("price_date").alias("_priced_to"))
+    priced_segments = (segments.join(spans, "quote_symbol")
+                       .withColumn("_from", F.greatest("txn_date", "_priced_from", start_d))
+                       .withColumn("_to", F.least(F.coalesce("_until", as_of_d), "_priced_to",
+                                                  as_of_d))
+                       .filter(F.col("_from") <= F.col("_to")))
+    days = spread(priced_segments).select(
+        "owner_id", "quote_symbol", "_held",
         F.explode(F.sequence("_from", "_to")).alias("price_date"))
     priced = (days.join(calendar.select(F.col("symbol").alias("quote_symbol"), "price_date",
-                                        F.col("close")), ["quote_symbol", "price_date"])
+                                        "close"), ["quote_symbol", "price_date"])
               .groupBy("owner_id", "price_date")
               .agg(F.sum(F.col("_held").cast("decimal(24,6)")
                          * F.coalesce(F.col("close"), F.lit(0)).cast("decimal(13,4)"))
                    .alias("_value"),
                    F.count(F.lit(1)).alias("priced_tickers")))
     first_trade = trades.groupBy("owner_id").agg(F.min("txn_date").alias("_first"))
-    spine = (first_trade
+    spine = (spread(first_trade)
              .withColumn("_from", F.greatest(F.col("_first"), start_d))
              .filter(F.col("_from") <= as_of_d)
              .select("owner_id", F.explode(F.sequence("_from", as_of_d)).alias("price_date")))
