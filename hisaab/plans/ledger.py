@@ -27,6 +27,14 @@ def clean_ledger_table(spark: SparkSession, root: str, target: str | None = None
     return spark.read.parquet(target).select(*ops.CLEAN_COLUMNS)
 
 
+def period_ledger(spark: SparkSession, root: str, fy: str | None = REPORT_FY,
+                  month: str | None = None) -> DataFrame:
+    """Clean ledger rows of one period (optional fiscal year and month name):
+    the transactions list behind the dashboard's period filter. The filter
+    runs on the typed rows before the de-duplication shuffle."""
+    return ops.filter_period(clean_ledger(spark, root), fy, month).select(*ops.CLEAN_COLUMNS)
+
+
 def fiscal_year_totals(spark: SparkSession, root: str) -> DataFrame:
     """Income, expenses, savings and net balance per household and fiscal year."""
     return ops.type_totals(clean_ledger(spark, root, TOTALS_KEEP), ["owner_id", "fy"])

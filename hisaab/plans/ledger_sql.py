@@ -54,6 +54,9 @@ clean_ledger AS (
 
 CLEAN_LEDGER = f"WITH {CLEAN_LEDGER_CTE} SELECT * FROM clean_ledger"
 
+# Checked with the report default: fiscal year 'FY 2025-26', all months.
+PERIOD_LEDGER = f"WITH {CLEAN_LEDGER_CTE} SELECT * FROM clean_ledger WHERE fy = 'FY 2025-26'"
+
 _TOTALS = """
   COALESCE(SUM(CASE WHEN type = 'Income' THEN amount END), 0)::DECIMAL(28,2) AS income,
   COALESCE(SUM(CASE WHEN type = 'Expenses' THEN amount END), 0)::DECIMAL(28,2) AS expenses,

@@ -11,6 +11,7 @@ from tests.compare import assert_same_rows, duckdb_over, rows_of_spark, rows_of_
 
 CASES = {
     "clean_ledger": (ledger.clean_ledger_table, ledger_sql.CLEAN_LEDGER),
+    "period_ledger": (ledger.period_ledger, ledger_sql.PERIOD_LEDGER),
     "fiscal_year_totals": (ledger.fiscal_year_totals, ledger_sql.FISCAL_YEAR_TOTALS),
     "monthly_type_totals": (ledger.monthly_type_totals, ledger_sql.MONTHLY_TYPE_TOTALS),
     "ledger_validation": (ledger.ledger_validation, ledger_sql.LEDGER_VALIDATION),
