@@ -32,6 +32,18 @@ def budget_long_form(typed: DataFrame) -> DataFrame:
             .unpivot(["seq", "owner_id", "type", "category"], FY_MONTHS, "month", "amount"))
 
 
+def budget_month_lines(matrix: DataFrame, month: str) -> DataFrame:
+    """One month's budget lines straight from the raw matrix.
+
+    Same rows as filtering the long form to ``month``, but only that month's
+    column is read from storage.
+    """
+    if month not in FY_MONTHS:
+        raise ValueError(f"not a month name: {month!r}")
+    return matrix.select("seq", "owner_id", "type", "category", F.lit(month).alias("month"),
+                         parse_decimal(F.col(month), 18, 2, 0).alias("amount"))
+
+
 def filter_budget_month(long_form: DataFrame, month: str | None = None) -> DataFrame:
     """Lines of one month, zeros kept; ``None`` keeps all twelve."""
     return long_form if month is None else long_form.filter(F.col("month") == month)

@@ -270,14 +270,14 @@ def duplicate_submission_flags(entries: DataFrame, window_seconds: int = 120) ->
     width = int(window_seconds)
     rows = (entries.distinct()
             .withColumn("_t", _ntz_micros(F.col("arrived_at")))
-            .withColumn("_bucket", F.floor(F.col("_t") / F.lit(width * 1_000_000))))
-    own = rows.withColumn("_own", F.lit(True))
-    look_back = rows.withColumn("_bucket", F.col("_bucket") + 1).withColumn("_own", F.lit(False))
+            # Each row once in its own bucket and once, as a look-back row, in
+            # the next: one scan, two output rows per input row.
+            .withColumn("_own", F.explode(F.array(F.lit(True), F.lit(False))))
+            .withColumn("_bucket", F.floor(F.col("_t") / F.lit(width * 1_000_000))
+                        + F.when(F.col("_own"), 0).otherwise(1)))
     order = Window.partitionBy(*CONTENT_COLUMNS, "_bucket").orderBy("_t", "seq")
-    both = own.unionByName(look_back)
-    prev_t = F.lag("_t").over(order)
-    prev_seq = F.lag("seq").over(order)
-    flagged = (both.withColumn("_prev_t", prev_t).withColumn("_prev_seq", prev_seq)
+    flagged = (rows.withColumn("_prev_t", F.lag("_t").over(order))
+               .withColumn("_prev_seq", F.lag("seq").over(order))
                .filter("_own"))
     gap = (F.col("_t") - F.col("_prev_t")) / F.lit(1_000_000)
     is_dup = F.coalesce(gap <= F.lit(width), F.lit(False))

@@ -31,13 +31,16 @@ def budget_long_form(spark: SparkSession, root: str, target: str | None = None)
 
 
 def budget_month_view(spark: SparkSession, root: str, month: str = "May") -> DataFrame:
-    """One month's non-zero budget lines."""
-    return ops.budget_month_view(budget_long(spark, root), month)
+    """One month's non-zero budget lines (reads only that month's column)."""
+    lines = ops.budget_month_lines(read_table(spark, root, "budget_matrix"), month)
+    return ops.budget_month_view(lines, month)
 
 
 def filter_budget_month(spark: SparkSession, root: str, month: str | None = "March") -> DataFrame:
-    """Budget lines of one month, zeros kept."""
-    return ops.filter_budget_month(budget_long(spark, root), month)
+    """Budget lines of one month, zeros kept; ``None`` keeps all twelve."""
+    if month is None:
+        return budget_long(spark, root)
+    return ops.budget_month_lines(read_table(spark, root, "budget_matrix"), month)
 
 
 def budget_duplicate_keys(spark: SparkSession, root: str) -> DataFrame:
