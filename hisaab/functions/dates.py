@@ -13,13 +13,10 @@ FY_MONTHS = ["April", "May", "June", "July", "August", "September",
              "October", "November", "December", "January", "February", "March"]
 
 # Accepted ledger date shapes: yyyy-M-d, optionally followed by a space or T
-# and H:mm:ss; or M/d/yyyy.
-LEDGER_DATE_SHAPE = (r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:[0-9]{2}:[0-9]{2})?"
+# and H:mm:ss (hours 0-23, minutes and seconds 0-59); or M/d/yyyy.
+LEDGER_DATE_SHAPE = (r"^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2}"
+                     r"([ T]([01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
                      r"|[0-9]{1,2}/[0-9]{1,2}/[0-9]{4})$")
-
-
-# Strict datetime patterns of the two shapes (time of day optional, then dropped).
-_ISO_PATTERN = "yyyy-M-d[ H:mm:ss]['T'H:mm:ss]"
 _US_PATTERN = "M/d/yyyy"
 
 
@@ -31,14 +28,17 @@ def parse_ledger_date(col: Column) -> Column:
     and nulls. The result never depends on the order of rows or on the first
     value seen.
 
-    One regular expression checks the shape; strict ``try_to_date`` patterns
-    then validate and convert. The expression has no repeated costly parts,
-    so it stays cheap where Spark evaluates it twice (a null-date filter
-    pushed below the projection that computes it).
+    One regular expression checks the whole shape, time ranges included.
+    ISO-like text then goes through Spark's string-to-date cast (a hand-written
+    parser that validates the calendar date and ignores the checked time);
+    only ``M/d/yyyy`` text needs a datetime pattern. The expression has no
+    repeated costly parts, so it stays cheap where Spark evaluates it twice (a
+    null-date filter pushed below the projection that computes it).
     """
     s = strip_outer(col)
     return F.when(s.rlike(LEDGER_DATE_SHAPE),
-                  F.coalesce(F.try_to_date(s, _ISO_PATTERN), F.try_to_date(s, _US_PATTERN)))
+                  F.when(s.contains("/"), F.try_to_date(s, _US_PATTERN))
+                  .otherwise(s.try_cast("date")))
 
 
 def fiscal_year_start(date: Column) -> Column:
