@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from hisaab.operators import budget as budget_ops
 from hisaab.operators import forms as form_ops
+from hisaab.operators import ledger as ledger_ops
 from hisaab.operators import registers as ops
-from hisaab.plans.common import clean_ledger, clean_splits
+from hisaab.operators import splits as split_ops
 from hisaab.session import fresh_dir
 from hisaab.sources import append_new_rows, read_table, table_path, write_snapshot
 
@@ -53,26 +54,37 @@ def replace_subscriptions(spark: SparkSession, root: str, target: str | None = N
     return spark.read.parquet(target).select(*SUBSCRIPTION_COLUMNS)
 
 
+def load_workbook(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
+    """Every household table, read by header name with its declared schema and
+    cleaned: the ledger, the budget matrix (typed) and its long form, splits,
+    cards, loans, assets, subscriptions and goals. A missing table is its
+    declared empty table; other read errors fail. Nothing is computed until a
+    result is used."""
+    budget = read_table(spark, root, "budget_matrix", fmt)
+    typed = budget_ops.budget_matrix_typed(budget)
+    return {
+        "ledger": ledger_ops.clean_ledger(read_table(spark, root, "ledger_entries", fmt)),
+        "budget": typed,
+        "budget_long": budget_ops.budget_long_form(typed),
+        "splits": split_ops.clean_splits(read_table(spark, root, "split_entries", fmt)),
+        "cards": read_table(spark, root, "card_wallet", fmt),
+        "loans": read_table(spark, root, "loans", fmt),
+        "assets": read_table(spark, root, "assets", fmt),
+        "subscriptions": read_table(spark, root, "subscription_register", fmt),
+        "goals": read_table(spark, root, "goals", fmt),
+    }
+
+
 def load_workbook_counts(spark: SparkSession, root: str) -> DataFrame:
     """Load and conform every household table and count its rows.
 
     Tables without a stored copy (loans, assets, goals here) read as their
-    declared empty table and count 0; other read errors fail the job.
+    declared empty table and count 0; other read errors fail the job. Each
+    count reads only what it needs (the ledger count, for instance, only the
+    columns that decide whether a row survives cleaning).
     """
-    budget = read_table(spark, root, "budget_matrix")
-    tables = {
-        "ledger": clean_ledger(spark, root, []),
-        "budget": budget,
-        "budget_long": budget_ops.budget_long_form(budget_ops.budget_matrix_typed(budget)),
-        "splits": clean_splits(spark, root),
-        "cards": read_table(spark, root, "card_wallet"),
-        "loans": read_table(spark, root, "loans"),
-        "assets": read_table(spark, root, "assets"),
-        "subscriptions": read_table(spark, root, "subscription_register"),
-        "goals": read_table(spark, root, "goals"),
-    }
     counts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
-              for name, df in tables.items()]
+              for name, df in load_workbook(spark, root).items()]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)

@@ -14,11 +14,20 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from hisaab.sources.schemas import TABLES
 
 
+# A table missing one of these columns is replaced by its declared empty
+# table: without them its rows cannot be used at all.
+REQUIRED_COLUMNS = {
+    "ledger_entries": ["txn_date"],
+    "split_entries": ["debtor"],
+    "card_wallet": ["card_name"],
+}
+
+
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
     return f"{root.rstrip('/')}/{name}.{fmt}"
 
@@ -32,14 +41,33 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], TABLES[name])
 
 
-def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """Select the declared columns by name and cast them; absent columns are null."""
+def conform(df: DataFrame, schema: StructType, blank_text: bool = False) -> DataFrame:
+    """Select the declared columns by name and cast them; absent columns are null.
+
+    With ``blank_text`` (text formats, where a blank cell and a missing value
+    look the same) text columns read blank cells as ``''`` rather than null,
+    so a blank category or payer stays a group of its own.
+    """
     present = set(df.columns)
-    return df.select([
-        (F.col(f"`{f.name}`").cast(f.dataType) if f.name in present
-         else F.lit(None).cast(f.dataType)).alias(f.name)
-        for f in schema.fields
-    ])
+
+    def column(f):
+        if f.name not in present:
+            return F.lit(None).cast(f.dataType)
+        c = F.col(f"`{f.name}`").cast(f.dataType)
+        if blank_text and isinstance(f.dataType, StringType):
+            c = F.coalesce(c, F.lit(""))
+        return c
+
+    return df.select([column(f).alias(f.name) for f in schema.fields])
+
+
+def conform_table(spark: SparkSession, df: DataFrame, name: str,
+                  blank_text: bool = False) -> DataFrame:
+    """Conform ``df`` to the declared schema of ``name``; a table lacking a
+    required column becomes the declared empty table."""
+    if any(c not in df.columns for c in REQUIRED_COLUMNS.get(name, [])):
+        return empty_table(spark, name)
+    return conform(df, TABLES[name], blank_text)
 
 
 def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
@@ -52,7 +80,7 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
         if fmt == "csv":
             raw = (spark.read.option("header", True).option("multiLine", True)
                    .option("escape", '"').csv(path))
-            return conform(raw, schema)
+            return conform_table(spark, raw, name, blank_text=True)
         raise ValueError(f"unsupported format {fmt!r}")
     except AnalysisException as err:
         if _is_missing(err):

@@ -69,3 +69,23 @@ def test_budget_upsert_snapshot(spark, tmp_path, data_dir):
     assert out.filter(~F.col("is_new")).count() == matrix_rows
     with pytest.raises(ValueError):
         budget.budget_upsert(spark, root, target=table_path(root, "form_submissions"))
+
+
+def test_csv_without_required_column_is_empty(spark, tmp_path):
+    (tmp_path / "ledger_entries.csv").write_text("seq,owner_id,amount\n1,2,5\n")
+    df = read_table(spark, str(tmp_path), "ledger_entries", fmt="csv")
+    assert df.count() == 0 and df.schema == TABLES["ledger_entries"]
+
+
+def test_csv_blank_text_is_empty_string(spark, tmp_path):
+    (tmp_path / "split_entries.csv").write_text(
+        "seq,owner_id,payer,debtor,split_amount,status\n1,2,,Me,5,Pending\n")
+    row = read_table(spark, str(tmp_path), "split_entries", fmt="csv").first()
+    assert (row.payer, row.debtor, row.description) == ("", "Me", None)   # absent column: null
+
+
+def test_load_workbook_counts_missing_tables(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    counts = {r.table_name: r.rows for r in registers.load_workbook_counts(spark, root).collect()}
+    assert counts["loans"] == counts["assets"] == counts["goals"] == 0
+    assert counts["budget_long"] == 12 * counts["budget"]
