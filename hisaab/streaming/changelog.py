@@ -23,13 +23,16 @@ def changelog_sink(out_path: str):
 
 
 def start_changelog(updates: DataFrame, out_path: str, checkpoint: str, name: str,
-                    available_now: bool = True) -> StreamingQuery:
-    """Run an update-mode streaming aggregate into a changelog folder."""
-    writer = (updates.writeStream.queryName(name).outputMode("update")
-              .foreachBatch(changelog_sink(out_path))
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+                    trigger: dict) -> StreamingQuery:
+    """Start an update-mode streaming aggregate writing into a changelog folder.
+
+    ``trigger`` holds ``DataStreamWriter.trigger`` arguments, e.g.
+    ``{"processingTime": "1 minute"}`` or ``{"availableNow": True}``.
+    """
+    return (updates.writeStream.queryName(name).outputMode("update")
+            .foreachBatch(changelog_sink(out_path))
+            .option("checkpointLocation", checkpoint)
+            .trigger(**trigger).start())
 
 
 def current_values(spark: SparkSession, out_path: str, keys: list[str],

@@ -1,15 +1,18 @@
 """Structured Streaming jobs that keep household results current.
 
 Each job reads a table as a file stream, applies the same operators as the
-batch reports, and keeps its state and progress in a checkpoint under the
-shared folder. A restart from the checkpoint resumes without loss or double
-counting. Ledger rows are de-duplicated by ``seq`` exactly (no watermark),
-so a copy re-delivered at any later time counts once and a back-dated row
-always updates its own period; the de-duplication state holds one key per
-ledger row, which the RocksDB state store keeps on disk.
-
-Every ``run_*`` function processes what is available (``availableNow``), waits
-for it, and returns the current result table.
+batch reports, and keeps its state and progress in a checkpoint under its
+work folder (by default a new folder under ``spark.checkpoint.dir``). A
+restart from the checkpoint resumes without loss or double counting. Ledger
+rows are de-duplicated by ``seq`` exactly (no watermark), so a copy
+re-delivered at any later time counts once and a back-dated row always
+updates its own period; the de-duplication state holds one key per ledger
+row, which the RocksDB state store keeps on disk.
+
+``start_*`` functions start a job with any trigger (default: every minute)
+and return its ``StreamingQuery``; ``read_*`` functions read a job's current
+result; ``run_*`` functions process what is available (``availableNow``),
+wait, and return the result.
 """
 
 from __future__ import annotations
@@ -17,8 +20,8 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from hisaab.functions import FY_MONTHS
 from hisaab.operators import budget as budget_ops
 from hisaab.operators import forms as form_ops
 from hisaab.operators import ledger as ledger_ops
@@ -29,11 +32,12 @@ from hisaab.sources import append_new_rows, read_stream, read_table
 from hisaab.streaming.changelog import current_values, start_changelog
 
 TOTAL_COLUMNS = ["income", "expenses", "savings", "net_balance"]
+DEFAULT_TRIGGER = {"processingTime": "1 minute"}
+ONCE = {"availableNow": True}
 
 
-def _paths(spark: SparkSession, name: str, work: str | None) -> tuple[str, str]:
-    base = work or fresh_dir(spark, name)
-    return f"{base}/output", f"{base}/checkpoint"
+def _paths(work: str) -> tuple[str, str]:
+    return f"{work}/output", f"{work}/checkpoint"
 
 
 def ledger_stream(spark: SparkSession, root: str, keep: list[str] | None = None,
@@ -42,64 +46,105 @@ def ledger_stream(spark: SparkSession, root: str, keep: list[str] | None = None,
     return ledger_ops.clean_ledger(read_stream(spark, root, "ledger_entries", max_files), keep)
 
 
+# Aggregating jobs: name -> (keys, value columns, builder of the update stream).
+def _ledger_totals(spark, root, max_files):
+    return ledger_ops.type_totals(ledger_stream(spark, root, ["type"], max_files),
+                                  ["owner_id", "fy", "month"])
+
+
+def _category_totals(spark, root, max_files):
+    return ledger_ops.category_totals(ledger_stream(spark, root, ["type", "category"], max_files))
+
+
+def _holdings(spark, root, max_files):
+    trades = portfolio_ops.portfolio_trades(
+        ledger_stream(spark, root, ["category", "details"], max_files))
+    return portfolio_ops.holdings(trades)
+
+
+def _pending_debt(spark, root, max_files):
+    splits = split_ops.clean_splits(read_stream(spark, root, "split_entries", max_files))
+    me = read_table(spark, root, "households").select("owner_id", F.col("self_name").alias("debtor"))
+    pending = (splits.filter(F.col("status") == split_ops.PENDING)
+               .join(me, ["owner_id", "debtor"], "inner"))
+    return split_ops.amount_owed(pending, ["owner_id"])
+
+
+AGGREGATES = {
+    "ledger_live_totals": (["owner_id", "fy", "month"], TOTAL_COLUMNS, _ledger_totals),
+    "live_category_totals": (["owner_id", "fy", "type", "category"], ["amount", "rows"],
+                             _category_totals),
+    "live_holdings": (["owner_id", "ticker"], ["qty", "trades"], _holdings),
+    "live_pending_debt": (["owner_id"], ["owed", "rows"], _pending_debt),
+}
+
+
+def start_aggregate(spark: SparkSession, root: str, job: str, work: str,
+                    trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
+    """Start one of the aggregating jobs (see ``AGGREGATES``) into ``work``."""
+    _, _, build = AGGREGATES[job]
+    out, ckpt = _paths(work)
+    return start_changelog(build(spark, root, max_files), out, ckpt, job,
+                           trigger or DEFAULT_TRIGGER)
+
+
+def read_aggregate(spark: SparkSession, job: str, work: str) -> DataFrame:
+    """Current result of an aggregating job: the latest value per key."""
+    keys, values, _ = AGGREGATES[job]
+    return current_values(spark, _paths(work)[0], keys, values)
+
+
+def _run_aggregate(spark: SparkSession, root: str, job: str, work: str | None) -> DataFrame:
+    work = work or fresh_dir(spark, job)
+    start_aggregate(spark, root, job, work, ONCE).awaitTermination()
+    return read_aggregate(spark, job, work)
+
+
 def run_ledger_live_totals(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Monthly income, expenses, savings and net balance per household."""
-    out, ckpt = _paths(spark, "ledger_live_totals", work)
-    keys = ["owner_id", "fy", "month"]
-    updates = ledger_ops.type_totals(ledger_stream(spark, root, ["type"]), keys)
-    start_changelog(updates, out, ckpt, "ledger_live_totals").awaitTermination()
-    return current_values(spark, out, keys, TOTAL_COLUMNS)
+    return _run_aggregate(spark, root, "ledger_live_totals", work)
 
 
 def run_live_category_totals(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Per-category sums per household, fiscal year and type."""
-    out, ckpt = _paths(spark, "live_category_totals", work)
-    keys = ["owner_id", "fy", "type", "category"]
-    updates = ledger_ops.category_totals(ledger_stream(spark, root, ["type", "category"]))
-    start_changelog(updates, out, ckpt, "live_category_totals").awaitTermination()
-    return current_values(spark, out, keys, ["amount", "rows"])
+    return _run_aggregate(spark, root, "live_category_totals", work)
 
 
 def run_live_holdings(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Net holdings per household and ticker from trade-tagged ledger rows."""
-    out, ckpt = _paths(spark, "live_holdings", work)
-    keys = ["owner_id", "ticker"]
-    updates = portfolio_ops.holdings(portfolio_ops.portfolio_trades(
-        ledger_stream(spark, root, ["category", "details"])))
-    start_changelog(updates, out, ckpt, "live_holdings").awaitTermination()
-    return current_values(spark, out, keys, ["qty", "trades"])
+    return _run_aggregate(spark, root, "live_holdings", work)
 
 
 def run_live_pending_debt(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
     """Gross pending debt per household as split rows land (households static)."""
-    out, ckpt = _paths(spark, "live_pending_debt", work)
-    splits = split_ops.clean_splits(read_stream(spark, root, "split_entries"))
-    me = read_table(spark, root, "households").select("owner_id", F.col("self_name").alias("debtor"))
-    pending = (splits.filter(F.col("status") == split_ops.PENDING)
-               .join(me, ["owner_id", "debtor"], "inner"))
-    updates = split_ops.amount_owed(pending, ["owner_id"])
-    start_changelog(updates, out, ckpt, "live_pending_debt").awaitTermination()
-    return current_values(spark, out, ["owner_id"], ["owed", "rows"])
+    return _run_aggregate(spark, root, "live_pending_debt", work)
 
 
-def run_form_stream_to_ledger(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+def start_form_stream_to_ledger(spark: SparkSession, root: str, work: str,
+                                trigger: dict | None = None,
+                                max_files: int | None = None) -> StreamingQuery:
     """Append ledger rows for arriving transaction and sale forms.
 
     Each micro-batch is appended to the ledger table (partitioned by ``fy``)
     skipping rows already stored, so a batch replayed after a restart writes
     nothing twice.
     """
-    out, ckpt = _paths(spark, "form_stream_to_ledger", work)
-    forms = read_stream(spark, root, "form_submissions")
+    out, ckpt = _paths(work)
+    forms = read_stream(spark, root, "form_submissions", max_files)
     rows = form_ops.append_transactions(forms).unionByName(portfolio_ops.record_sales(forms))
 
     def append(batch: DataFrame, batch_id: int) -> None:
         append_new_rows(batch.sparkSession, batch, out, ["seq", "id"], partition_by=["fy"])
 
-    query = (rows.writeStream.queryName("form_stream_to_ledger").foreachBatch(append)
-             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(out).select(*form_ops.LEDGER_ROW_COLUMNS)
+    return (rows.writeStream.queryName("form_stream_to_ledger").foreachBatch(append)
+            .option("checkpointLocation", ckpt).trigger(**(trigger or DEFAULT_TRIGGER)).start())
+
+
+def run_form_stream_to_ledger(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Append all available form rows to the ledger table and return its rows."""
+    work = work or fresh_dir(spark, "form_stream_to_ledger")
+    start_form_stream_to_ledger(spark, root, work, ONCE).awaitTermination()
+    return spark.read.parquet(_paths(work)[0]).select(*form_ops.LEDGER_ROW_COLUMNS)
 
 
 def _version_of(path: str) -> int | None:
@@ -110,7 +155,10 @@ def _version_of(path: str) -> int | None:
 
 
 def latest_matrix(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
-    """The newest stored matrix version (below ``before`` when given)."""
+    """The newest stored matrix version (below ``before`` when given).
+
+    Versions are found from the listed file names, without reading data.
+    """
     try:
         files = spark.read.parquet(out).inputFiles()
     except AnalysisException:
@@ -123,7 +171,12 @@ def latest_matrix(spark: SparkSession, out: str, before: int | None = None) -> D
     return spark.read.parquet(f"{out}/version={max(versions)}")
 
 
-def run_budget_edit_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+MATRIX_COLUMNS = ["owner_id", "seq", "type", "category", *budget_ops.FY_MONTHS, "is_new"]
+
+
+def start_budget_edit_stream(spark: SparkSession, root: str, work: str,
+                             trigger: dict | None = None,
+                             max_files: int | None = None) -> StreamingQuery:
     """Keep an upserted budget matrix current as budget forms arrive.
 
     A streaming aggregate keeps, per budget key, the latest edit of each month
@@ -133,9 +186,9 @@ def run_budget_edit_stream(spark: SparkSession, root: str, work: str | None = No
     rewrites the same version from the same predecessor, so edits are never
     lost or applied twice, whatever the batching.
     """
-    out, ckpt = _paths(spark, "budget_edit_stream", work)
+    out, ckpt = _paths(work)
     start = budget_ops.budget_matrix_typed(read_table(spark, root, "budget_matrix")).drop("notes")
-    forms = read_stream(spark, root, "form_submissions")
+    forms = read_stream(spark, root, "form_submissions", max_files)
     edits = budget_ops.latest_edits_wide(budget_ops.budget_edits(forms))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -144,11 +197,22 @@ def run_budget_edit_stream(spark: SparkSession, root: str, work: str | None = No
         new = budget_ops.apply_budget_edits(base, batch)
         new.write.mode("overwrite").parquet(f"{out}/version={batch_id}")
 
-    query = (edits.writeStream.queryName("budget_edit_stream").outputMode("update")
-             .foreachBatch(upsert).option("checkpointLocation", ckpt)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    final = latest_matrix(spark, out)
+    return (edits.writeStream.queryName("budget_edit_stream").outputMode("update")
+            .foreachBatch(upsert).option("checkpointLocation", ckpt)
+            .trigger(**(trigger or DEFAULT_TRIGGER)).start())
+
+
+def read_budget_matrix(spark: SparkSession, root: str, work: str) -> DataFrame:
+    """The current upserted matrix (the starting matrix before any edit)."""
+    final = latest_matrix(spark, _paths(work)[0])
     if final is None:
-        final = start.withColumn("is_new", F.lit(False))
-    return final.select("owner_id", "seq", "type", "category", *FY_MONTHS, "is_new")
+        final = (budget_ops.budget_matrix_typed(read_table(spark, root, "budget_matrix"))
+                 .drop("notes").withColumn("is_new", F.lit(False)))
+    return final.select(*MATRIX_COLUMNS)
+
+
+def run_budget_edit_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
+    """Apply all available budget forms and return the current matrix."""
+    work = work or fresh_dir(spark, "budget_edit_stream")
+    start_budget_edit_stream(spark, root, work, ONCE).awaitTermination()
+    return read_budget_matrix(spark, root, work)

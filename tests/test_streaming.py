@@ -91,3 +91,17 @@ def test_budget_stream_equals_upsert(spark, landing, tmp_path):
     arrive([2, 3, 4])
     streamed = live.run_budget_edit_stream(spark, root, work)
     assert_same_rows(rows_of_spark(streamed), rows_of_spark(budget.budget_upsert(spark, root)))
+
+
+def test_small_micro_batches_match_one_batch(spark, landing, tmp_path):
+    """One file per micro-batch gives the same holdings and matrix as batch."""
+    root, arrive = landing
+    arrive([0, 1, 2, 3, 4])
+    work = str(tmp_path / "holdings")
+    live.start_aggregate(spark, root, "live_holdings", work, live.ONCE, max_files=1).awaitTermination()
+    assert_same_rows(rows_of_spark(live.read_aggregate(spark, "live_holdings", work)),
+                     rows_of_spark(portfolio.portfolio_holdings(spark, root)))
+    work = str(tmp_path / "budget")
+    live.start_budget_edit_stream(spark, root, work, live.ONCE, max_files=1).awaitTermination()
+    assert_same_rows(rows_of_spark(live.read_budget_matrix(spark, root, work)),
+                     rows_of_spark(budget.budget_upsert(spark, root)))
