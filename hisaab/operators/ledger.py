@@ -59,11 +59,13 @@ def clean_ledger(entries: DataFrame, keep: list[str] | None = None) -> DataFrame
         *[c for c in keep if c in ("details", "bank", "arrived_at")],
     ).filter(F.col("txn_date").isNotNull())
     unique = typed.dropDuplicates(["seq"]) if entries.isStreaming else typed.distinct()
-    return unique.withColumns({
-        "year": F.year("txn_date"),
-        "fy": fiscal_year(F.col("txn_date")),
-        "month": month_name(F.col("txn_date")),
-    })
+    return with_calendar(unique, "txn_date")
+
+
+def with_calendar(df: DataFrame, date_col: str) -> DataFrame:
+    """Add calendar ``year``, full English ``month`` name and April-March ``fy``."""
+    d = F.col(date_col)
+    return df.withColumns({"year": F.year(d), "fy": fiscal_year(d), "month": month_name(d)})
 
 
 def filter_period(ledger: DataFrame, fy: str | None = None, month: str | None = None) -> DataFrame:

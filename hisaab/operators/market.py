@@ -50,11 +50,20 @@ def fund_feed_rejects(lines: DataFrame) -> DataFrame:
             .select("seq", "line", "reason"))
 
 
+def latest_per_key(feed: DataFrame, key: str, order: str = "seq") -> DataFrame:
+    """The row with the greatest ``order`` per ``key`` (later feed lines win).
+
+    A ``max_by`` aggregate: partial results are combined map-side, so a key
+    listed many times never gathers its rows in one task.
+    """
+    others = [c for c in feed.columns if c != key]
+    latest = F.max_by(F.struct(*others), F.col(order))
+    return feed.groupBy(key).agg(latest.alias("_latest")).select(key, "_latest.*")
+
+
 def fund_lookup(lines: DataFrame) -> DataFrame:
     """Fund code to name and NAV; of lines listing a code twice the later wins."""
-    latest = F.max_by(F.struct("name", "nav", "seq"), F.col("seq"))
-    return (valid_fund_lines(lines).groupBy("code").agg(latest.alias("_l"))
-            .select("code", "_l.name", "_l.nav", "_l.seq"))
+    return latest_per_key(valid_fund_lines(lines).select("code", "name", "nav", "seq"), "code")
 
 
 def fund_directory(lines: DataFrame) -> DataFrame:
@@ -76,16 +85,21 @@ def fixed_etfs(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(FIXED_ETFS, "symbol string, name string")
 
 
+def with_etf_overrides(equities: DataFrame, etfs: DataFrame) -> DataFrame:
+    """Add fixed ETFs to a symbol -> name lookup; they replace listing rows of
+    the same symbol and exist even when the listing is empty. ``etfs`` is a
+    fixed, tiny table and is broadcast."""
+    etfs = F.broadcast(etfs.select("symbol", "name"))
+    listed = (equities.select("symbol", "name").join(etfs, "symbol", "left_anti")
+              .withColumn("is_etf", F.lit(False)))
+    return listed.unionByName(etfs.withColumn("is_etf", F.lit(True)))
+
+
 def equity_lookup(listing: DataFrame) -> DataFrame:
     """Symbol to clean company name, one row per symbol (greatest ``seq``
-    wins), plus the fixed ETFs, which replace any listing row of their symbol.
-    The ETF side has two rows and is broadcast."""
-    etfs = F.broadcast(fixed_etfs(listing.sparkSession))
-    latest = (listed_equities(listing).groupBy("symbol")
-              .agg(F.max_by("name", "seq").alias("name"))
-              .join(etfs, "symbol", "left_anti")
-              .withColumn("is_etf", F.lit(False)))
-    return latest.unionByName(etfs.withColumn("is_etf", F.lit(True)))
+    wins), with the fixed ETFs overriding."""
+    latest = latest_per_key(listed_equities(listing), "symbol").select("symbol", "name")
+    return with_etf_overrides(latest, fixed_etfs(listing.sparkSession))
 
 
 def equity_directory(listing: DataFrame) -> DataFrame:
@@ -112,8 +126,8 @@ def feed_key_conflicts(lines: DataFrame, listing: DataFrame) -> DataFrame:
     return repeated(funds, "fund").unionByName(repeated(equities, "equity"))
 
 
-def bar_local_date(bars: DataFrame) -> Column:
-    return local_date(F.col("bar_ts"), EXCHANGE_UTC_OFFSET_MINUTES)
+def bar_local_date(bars: DataFrame, offset_minutes: int = EXCHANGE_UTC_OFFSET_MINUTES) -> Column:
+    return local_date(F.col("bar_ts"), offset_minutes)
 
 
 def _kept_close() -> Column:
@@ -121,13 +135,18 @@ def _kept_close() -> Column:
     return F.max_by(F.col("close"), F.when(F.col("close").isNotNull(), F.col("bar_ts")))
 
 
-def price_history(bars: DataFrame, start: str) -> DataFrame:
+def price_history(bars: DataFrame, start: str, symbols: list[str] | None = None,
+                  offset_minutes: int = EXCHANGE_UTC_OFFSET_MINUTES) -> DataFrame:
     """One close per (symbol, exchange-local date) from ``start`` on.
 
-    Of several bars in a day the latest with a close wins; a day whose bars
-    all lack a close keeps a row with a null close.
+    Local dates are taken at ``offset_minutes`` east of UTC. ``symbols``
+    optionally restricts the symbols (pushed to the scan). Of several bars in
+    a day the latest with a close wins; a day whose bars all lack a close keeps
+    a row with a null close.
     """
-    day = bar_local_date(bars)
+    if symbols is not None:
+        bars = bars.filter(F.col("symbol").isin(symbols))
+    day = bar_local_date(bars, offset_minutes)
     return (bars.withColumn("price_date", day)
             .filter(F.col("price_date") >= F.to_date(F.lit(start)))
             .groupBy("symbol", "price_date")
