@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hisaab.operators.ordering import spread
 from hisaab.functions import (base_symbol, date_part, fiscal_year, month_name, quote_symbol,
-                              sale_note, tag_asset_class, tag_qty, tag_qty_text, tag_ticker,
-                              to_decimal)
+                              sale_note, tag_asset_class, tag_qty, tag_qty_text, tag_ticker)
+from hisaab.operators.ordering import spread
 
 SALE_CATEGORY = "Investment Payout"
 QTY_SUM = "decimal(28,6)"

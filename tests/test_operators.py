@@ -4,7 +4,6 @@ import datetime
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from hisaab.functions import FY_MONTHS
 from hisaab.operators import budget, ledger, market, ordering, portfolio, splits
