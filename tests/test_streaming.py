@@ -105,3 +105,26 @@ def test_small_micro_batches_match_one_batch(spark, landing, tmp_path):
     live.start_budget_edit_stream(spark, root, work, live.ONCE, max_files=1).awaitTermination()
     assert_same_rows(rows_of_spark(live.read_budget_matrix(spark, root, work)),
                      rows_of_spark(budget.budget_upsert(spark, root)))
+
+
+def test_replayed_micro_batch_writes_nothing_twice(spark, tmp_path):
+    """A batch replayed after a failure (same batch id) leaves the same result."""
+    from hisaab.sources import append_new_rows
+    from hisaab.streaming.changelog import changelog_sink, current_values
+
+    out = str(tmp_path / "changelog")
+    write = changelog_sink(out)
+    first = spark.createDataFrame([(1, 10), (2, 20)], "k long, v long")
+    second = spark.createDataFrame([(1, 15)], "k long, v long")
+    write(first, 0)
+    write(second, 1)
+    write(second, 1)                                  # replay of batch 1
+    assert sorted(tuple(r) for r in current_values(spark, out, ["k"], ["v"]).collect()) == \
+        [(1, 15), (2, 20)]
+
+    table = str(tmp_path / "ledger")
+    rows = spark.createDataFrame([(5, "5", "FY 2024-25"), (6, "6", "FY 2024-25")],
+                                 "seq long, id string, fy string")
+    assert append_new_rows(spark, rows, table, ["seq", "id"], partition_by=["fy"]) == 2
+    assert append_new_rows(spark, rows, table, ["seq", "id"], partition_by=["fy"]) == 0
+    assert spark.read.parquet(table).count() == 2
