@@ -67,6 +67,15 @@ FISCAL_YEAR_TOTALS = f"""WITH {CLEAN_LEDGER_CTE}
 SELECT owner_id, fy, income, expenses, savings, {_NET}
 FROM (SELECT owner_id, fy, {_TOTALS} FROM clean_ledger GROUP BY owner_id, fy)"""
 
+def _rupees(x: str) -> str:
+    return f"('₹' || format('{{:,}}', round_even({x}, 0)::BIGINT))"
+
+
+FORMAT_MONEY_REPORT = f"""WITH {CLEAN_LEDGER_CTE}
+SELECT owner_id, fy, {_rupees('income')} AS income, {_rupees('expenses')} AS expenses,
+       {_rupees('savings')} AS savings, {_rupees('income - expenses - savings')} AS net_balance
+FROM (SELECT owner_id, fy, {_TOTALS} FROM clean_ledger GROUP BY owner_id, fy)"""
+
 MONTHLY_TYPE_TOTALS = f"""WITH {CLEAN_LEDGER_CTE}
 SELECT owner_id, fy, month, income, expenses, savings, {_NET}
 FROM (SELECT owner_id, fy, month, {_TOTALS} FROM clean_ledger GROUP BY owner_id, fy, month)"""

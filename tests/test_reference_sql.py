@@ -24,6 +24,7 @@ CASES = {
                                   ledger_sql.MONTH_ACROSS_YEARS_TOTALS),
     "categories_by_type": (ledger.categories_by_type, ledger_sql.CATEGORIES_BY_TYPE),
     "fiscal_year_list": (ledger.fiscal_year_list, ledger_sql.FISCAL_YEAR_LIST),
+    "format_money_report": (ledger.format_money_report, ledger_sql.FORMAT_MONEY_REPORT),
     "back_dated_restatements": (ledger.back_dated_restatements,
                                 ledger_sql.BACK_DATED_RESTATEMENTS),
     "platform_category_mix": (ledger.platform_category_mix, ledger_sql.PLATFORM_CATEGORY_MIX),
