@@ -3,7 +3,9 @@
 All functions are ``DataFrame -> DataFrame`` and work on every household at
 once: aggregates group by ``owner_id`` (plus period keys) with map-side
 partial aggregation, so one very active household never lands whole in one
-task; windows run only after aggregation, over a handful of rows per group.
+task; windows run after aggregation, over a handful of rows per group. The one
+window over raw rows (double-submission flags) is split by content and by
+landing-time bucket.
 """
 
 from __future__ import annotations
