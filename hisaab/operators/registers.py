@@ -16,6 +16,13 @@ def card_register(wallet: DataFrame) -> DataFrame:
         "statement_date", parse_decimal(F.col("target_spend"), 18, 2).alias("target_spend"))
 
 
+def asset_register(assets: DataFrame) -> DataFrame:
+    """Physical assets with the estimated value as DECIMAL(18,2); an
+    unreadable value counts as 0, as the net-worth view sums it."""
+    return assets.select("seq", "owner_id", "asset_name", "category",
+                         parse_decimal(F.col("estimated_value"), 18, 2, 0).alias("estimated_value"))
+
+
 def subscription_register(subs: DataFrame) -> DataFrame:
     """Edited subscriptions as the new register; due dates stay text."""
     return subs.select(

@@ -69,7 +69,7 @@ def load_workbook(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[
         "splits": split_ops.clean_splits(read_table(spark, root, "split_entries", fmt)),
         "cards": read_table(spark, root, "card_wallet", fmt),
         "loans": read_table(spark, root, "loans", fmt),
-        "assets": read_table(spark, root, "assets", fmt),
+        "assets": ops.asset_register(read_table(spark, root, "assets", fmt)),
         "subscriptions": read_table(spark, root, "subscription_register", fmt),
         "goals": read_table(spark, root, "goals", fmt),
     }

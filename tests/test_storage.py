@@ -89,3 +89,14 @@ def test_load_workbook_counts_missing_tables(spark, data_dir):
     counts = {r.table_name: r.rows for r in registers.load_workbook_counts(spark, root).collect()}
     assert counts["loans"] == counts["assets"] == counts["goals"] == 0
     assert counts["budget_long"] == 12 * counts["budget"]
+
+
+def test_asset_values_coerced(spark, tmp_path):
+    (tmp_path / "assets.csv").write_text(
+        "seq,owner_id,asset_name,category,estimated_value\n1,2,Car,Vehicle,\"4,50,000\"\n"
+        "2,2,Gold,Metal,tbd\n")
+    from hisaab.plans.registers import load_workbook
+    values = sorted(r.estimated_value for r in load_workbook(spark, str(tmp_path), "csv")["assets"]
+                    .collect())
+    from decimal import Decimal
+    assert values == [Decimal("0.00"), Decimal("450000.00")]
