@@ -4,7 +4,7 @@ A byte is removed if it lies in a string of ``LENGTH`` bytes that also starts in
 document with a smaller id. Strings are judged on the input, and never cross documents.
 
 A suffix array over all text would need every pair of shards compared. So the text is
-first cut up by content. Every string has an anchor: its 16 bytes with the smallest
+first cut up by content. Every string has an anchor: its 24 bytes with the smallest
 hash. Neighbouring strings mostly have the same one. Equal strings have equal anchors,
 so strings whose anchor occurs in one document only are done with, and the others are
 gathered by anchor.
@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 from hisaab.llm.common import read_documents, stored
 
 LENGTH = 50
-GRAM = 16
+# Bytes of an anchor: a multiple of 8 from 16 on.
+GRAM = 24
 # Bytes hashed at once; a place among them has to fit into PLACE_BITS.
 PLACE_BITS = 20
 SHARD_BYTES = 1 << 21
@@ -55,11 +56,16 @@ def anchors(text: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     place to its document's end."""
     if len(text) < LENGTH:
         return (np.empty(0, np.int64),) * 3
-    hashed, size = text.astype(np.uint64) + np.uint64(1), 1
-    while size < GRAM:
-        hashed = hashed[:-size] * np.uint64(0x9E3779B97F4A7C15) + hashed[size:]
-        hashed ^= hashed >> np.uint64(29)
+    mix = np.uint64(0x9E3779B97F4A7C15)
+    eight, size = text.astype(np.uint64) + np.uint64(1), 1
+    while size < 8:
+        eight = eight[:-size] * mix + eight[size:]
+        eight ^= eight >> np.uint64(29)
         size *= 2
+    hashed = eight[:len(text) - GRAM + 1]
+    for at in range(8, GRAM, 8):
+        hashed = hashed * mix + eight[at:at + len(hashed)]
+        hashed ^= hashed >> np.uint64(29)
     hashed *= np.uint64(0xBF58476D1CE4E5B9)
     places = np.arange(len(hashed), dtype=np.uint64)
     # The smallest hash, of equal ones the first.
@@ -130,11 +136,11 @@ def _in_several_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
 
 
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows (doc_id, text_key, text, spans), the strings around each anchor."""
+    """Of rows (doc_id, text_key, text, keys, spans), the strings around each anchor."""
     for batch in batches:
-        texts, spans = batch.column(2).to_pylist(), batch.column(3)
-        row = np.repeat(np.arange(len(texts)), spans.value_lengths().fill_null(0).to_numpy())
-        key, span = (c.to_numpy() for c in spans.flatten().flatten())
+        texts, keys, spans = batch.column(2).to_pylist(), batch.column(3), batch.column(4)
+        row = np.repeat(np.arange(len(texts)), spans.value_lengths().to_numpy())
+        key, span = keys.flatten().to_numpy(), spans.flatten().to_numpy()
         first = span >> _SPAN_BITS
         stop = first + (span & (1 << _SPAN_BITS) - 1) + LENGTH
         for at in range(0, len(row), ROWS):
@@ -299,14 +305,16 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc_id"),
                         F.xxhash64(text).alias("text_key"), text.alias("text"))
-    found = stored(texts.select("doc_id", "text").mapInArrow(_anchor_rows, "key long, doc_id long, span long")
-                   .repartition("key").sortWithinPartitions("key", "doc_id")
-                   .mapInArrow(_in_several_documents, "key long, doc_id long, span long"))
-    # Spark deletes the files of that shuffle, the largest, once the JVM has collected its objects.
+    found = (texts.select("doc_id", "text").mapInArrow(_anchor_rows, "key long, doc_id long, span long")
+             .repartition("key").sortWithinPartitions("key", "doc_id")
+             .mapInArrow(_in_several_documents, "key long, doc_id long, span long"))
+    spans = stored(found.groupBy("doc_id").agg(F.collect_list(F.struct("key", "span")).alias("found"))
+                   .select("doc_id", F.col("found.key").alias("keys"), F.col("found.span").alias("spans")))
+    # Spark deletes the files of the shuffles so far once their objects are collected.
+    del found
     gc.collect()
     docs.sparkSession.sparkContext._jvm.System.gc()
-    spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("key", "span")).alias("spans"))
-    contexts = texts.join(spans.hint("merge"), "doc_id").select("doc_id", "text_key", "text", "spans").mapInArrow(
+    contexts = texts.join(spans.hint("merge"), "doc_id").select("doc_id", "text_key", "text", "keys", "spans").mapInArrow(
         _contexts, "key long, doc_id long, text_key long, first long, context binary")
     ranges = (contexts.repartition("key").sortWithinPartitions("key", "doc_id")
               .mapInArrow(_repeats, "doc_id long, text_key long, first long, stop long")
