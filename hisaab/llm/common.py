@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import gc
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +33,18 @@ def stored(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of finished, unreferenced steps now.
+
+    It does so once the driver has collected their objects, which can take long; a job
+    calls this between two steps that each shuffle much.
+    """
+    for _ in range(2):
+        gc.collect()
+        time.sleep(0.5)  # Python's references are dropped in the background
+        spark.sparkContext._jvm.System.gc()
+
+
 def join_per_key(rows: DataFrame, per_key: DataFrame, keys: list[str], count: str) -> DataFrame:
     """Join ``rows`` to ``per_key``, which has one row per key and its number of
     rows in ``count``.

@@ -6,8 +6,8 @@ document with a smaller id. Strings are judged on the input, and never cross doc
 A suffix array over all text would need every pair of shards compared. So the text is
 first cut up by content. Every string has an anchor: its 24 bytes with the smallest
 hash. Neighbouring strings mostly have the same one. Equal strings have equal anchors,
-so strings whose anchor occurs in one document only are done with, and the others are
-gathered by anchor.
+so strings whose anchor occurs in one document only are done with. The others are gathered
+by anchor, now a shorter one.
 
 There, each shard of bounded size gets a suffix array by Larsson-Sadakane refinement:
 suffixes are sorted by eight bytes, then groups that are still equal are sorted by the
@@ -21,7 +21,6 @@ Null texts count as empty. Rows that repeat an id don't count as smaller than ea
 
 from __future__ import annotations
 
-import gc
 import hashlib
 from collections.abc import Iterator
 
@@ -30,16 +29,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hisaab.llm.common import read_documents, stored
+from hisaab.llm.common import read_documents, release_shuffles, stored
 
 LENGTH = 50
-# Bytes of an anchor: a multiple of 8 from 16 on.
-GRAM = 24
+# Bytes of an anchor, multiples of 4: longer to tell texts apart, shorter to gather more
+# strings around each.
+GRAM, GATHERING_GRAM = 24, 12
 # Bytes hashed at once; a place among them has to fit into PLACE_BITS.
 PLACE_BITS = 20
 SHARD_BYTES = 1 << 21
 ROWS = 1 << 18
 _SPAN_BITS = 6
+_NO_ID = -(1 << 63)
 
 
 def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -51,26 +52,24 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(low[:len(low) - (width - size)], low[width - size:])
 
 
-def anchors(text: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def anchors(text: np.ndarray, left: np.ndarray, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Key, first string and last string of each anchor. ``left`` has the bytes from each
     place to its document's end."""
     if len(text) < LENGTH:
         return (np.empty(0, np.int64),) * 3
     mix = np.uint64(0x9E3779B97F4A7C15)
-    eight, size = text.astype(np.uint64) + np.uint64(1), 1
-    while size < 8:
-        eight = eight[:-size] * mix + eight[size:]
-        eight ^= eight >> np.uint64(29)
-        size *= 2
-    hashed = eight[:len(text) - GRAM + 1]
-    for at in range(8, GRAM, 8):
-        hashed = hashed * mix + eight[at:at + len(hashed)]
+    four = text.astype(np.uint64) + np.uint64(1)
+    for size in (1, 2):
+        four = four[:-size] * mix + four[size:]
+    hashed = four[:len(text) - gram + 1]
+    for at in range(4, gram, 4):
+        hashed = hashed * mix + four[at:at + len(hashed)]
         hashed ^= hashed >> np.uint64(29)
     hashed *= np.uint64(0xBF58476D1CE4E5B9)
     places = np.arange(len(hashed), dtype=np.uint64)
     # The smallest hash, of equal ones the first.
     low = _window_minimum(hashed >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | places,
-                          LENGTH - GRAM + 1)
+                          LENGTH - gram + 1)
     starts = np.flatnonzero(left[:len(low)] >= LENGTH)
     low = low[starts]
     begins = np.flatnonzero(np.r_[True, (low[1:] != low[:-1]) | (np.diff(starts) != 1)]) if len(low) else []
@@ -79,33 +78,42 @@ def anchors(text: np.ndarray, left: np.ndarray) -> tuple[np.ndarray, np.ndarray,
     return (low[begins] >> np.uint64(PLACE_BITS)).astype(np.int64), starts[begins], starts[ends] if len(low) else begins
 
 
-def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _anchored(pieces: Iterator[tuple[int, int, bytes]], gram: int):
+    """Anchors of pieces of text, given as (row, place in its text, bytes): for each, its row,
+    the place of its first string, its number of strings less 1, the key and the bytes of all
+    its strings."""
+    parts, size = [], 0
+
+    def found():
+        rows, offsets, texts = zip(*parts)
+        lengths = np.array([len(t) for t in texts])
+        ends, joined = np.cumsum(lengths), b"".join(texts)
+        key, first, last = anchors(np.frombuffer(joined, np.uint8),
+                                   np.repeat(ends, lengths) - np.arange(ends[-1]), gram)
+        part = np.searchsorted(ends, first, "right")
+        place = first - (ends - lengths)[part] + np.array(offsets)[part]
+        return np.array(rows)[part], place, last - first, key, joined, first
+
     most = 1 << PLACE_BITS
+    for row, offset, text in pieces:
+        for at in range(0, len(text) - LENGTH + 1, most - LENGTH + 1):
+            piece = text[at:at + most]
+            if size + len(piece) > most:
+                yield found()
+                parts, size = [], 0
+            parts.append((row, offset + at, piece))
+            size += len(piece)
+    if parts:
+        yield found()
 
-    def out(parts):
-        ids, offsets, pieces = zip(*parts)
-        lengths = np.array([len(p) for p in pieces])
-        ends = np.cumsum(lengths)
-        key, first, last = anchors(np.frombuffer(b"".join(pieces), np.uint8),
-                                   np.repeat(ends, lengths) - np.arange(ends[-1]))
-        piece = np.searchsorted(ends, first, "right")
-        place = first - (ends - lengths)[piece] + np.array(offsets)[piece]
-        return pa.RecordBatch.from_arrays(
-            [pa.array(key), pa.array(ids, pa.int64()).take(pa.array(piece)),
-             pa.array(place << _SPAN_BITS | last - first)], ["key", "doc_id", "span"])
 
+def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        parts, size = [], 0
-        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            for at in range(0, len(text) - LENGTH + 1, most - LENGTH + 1):
-                piece = text[at:at + most]
-                if size + len(piece) > most:
-                    yield out(parts)
-                    parts, size = [], 0
-                parts.append((doc_id, at, piece))
-                size += len(piece)
-        if parts:
-            yield out(parts)
+        texts = ((i, 0, t) for i, t in enumerate(batch.column(1).to_pylist()))
+        for row, place, more, key, *_ in _anchored(texts, GRAM):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key), batch.column(0).take(pa.array(row)), pa.array(place << _SPAN_BITS | more)],
+                ["key", "doc_id", "span"])
 
 
 def _in_several_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,7 +126,8 @@ def _in_several_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         begins = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
         ends = np.r_[begins[1:], len(key)]
         several = (doc[begins] != doc[ends - 1]) | (ends - begins >= ROWS) | (key[begins] == passed_on)
-        return table.filter(pa.array(np.repeat(several, ends - begins))).combine_chunks().to_batches()
+        return table.filter(pa.array(np.repeat(several, ends - begins))).select(
+            ["doc_id", "span"]).combine_chunks().to_batches()
 
     for batch in batches:
         held = pa.Table.from_batches([batch]) if held is None else pa.concat_tables(
@@ -135,20 +144,32 @@ def _in_several_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
         yield from repeated(held)
 
 
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows (doc_id, spans), the spans joined where strings follow each other: first string
+    and end of the last."""
+    for batch in batches:
+        out = []
+        for spans in batch.column(1):
+            span = np.unique(spans.values.to_numpy())
+            first = span >> _SPAN_BITS
+            last = first + (span & (1 << _SPAN_BITS) - 1)
+            begins = np.flatnonzero(np.r_[True, first[1:] > np.maximum.accumulate(last)[:-1] + 1])
+            ends = np.maximum.reduceat(last, begins) + LENGTH
+            out.append(np.stack([first[begins], ends], axis=1).ravel())
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.list_(pa.int64()))],
+                                         ["doc_id", "stretches"])
+
+
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows (doc_id, text_key, text, keys, spans), the strings around each anchor."""
+    """Of rows (doc_id, text_key, text, stretches), the strings around each anchor."""
     for batch in batches:
-        texts, keys, spans = batch.column(2).to_pylist(), batch.column(3), batch.column(4)
-        row = np.repeat(np.arange(len(texts)), spans.value_lengths().to_numpy())
-        key, span = keys.flatten().to_numpy(), spans.flatten().to_numpy()
-        first = span >> _SPAN_BITS
-        stop = first + (span & (1 << _SPAN_BITS) - 1) + LENGTH
-        for at in range(0, len(row), ROWS):
-            part = slice(at, at + ROWS)
+        pieces = ((i, a, text[a:b]) for i, (text, ends) in enumerate(zip(
+            batch.column(2).to_pylist(), batch.column(3).to_pylist())) for a, b in zip(ends[::2], ends[1::2]))
+        for row, place, more, key, joined, first in _anchored(pieces, GATHERING_GRAM):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(key[part]), batch.column(0).take(pa.array(row[part])),
-                 batch.column(1).take(pa.array(row[part])), pa.array(first[part]),
-                 pa.array([texts[r][a:b] for r, a, b in zip(row[part], first[part], stop[part])], pa.binary())],
+                [pa.array(key), batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
+                 pa.array(place), pa.array([joined[a:b] for a, b in zip(
+                     first.tolist(), (first + more + LENGTH).tolist())], pa.binary())],
                 ["key", "doc_id", "text_key", "first", "context"])
 
 
@@ -303,24 +324,23 @@ def repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     (of the other bytes) for every row."""
     # Null ids count as the smallest number.
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc_id"),
+    texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("doc_id"),
                         F.xxhash64(text).alias("text_key"), text.alias("text"))
-    found = (texts.select("doc_id", "text").mapInArrow(_anchor_rows, "key long, doc_id long, span long")
+    spans = (texts.select("doc_id", "text").mapInArrow(_anchor_rows, "key long, doc_id long, span long")
              .repartition("key").sortWithinPartitions("key", "doc_id")
-             .mapInArrow(_in_several_documents, "key long, doc_id long, span long"))
-    spans = stored(found.groupBy("doc_id").agg(F.collect_list(F.struct("key", "span")).alias("found"))
-                   .select("doc_id", F.col("found.key").alias("keys"), F.col("found.span").alias("spans")))
-    # Spark deletes the files of the shuffles so far once their objects are collected.
-    del found
-    gc.collect()
-    docs.sparkSession.sparkContext._jvm.System.gc()
-    contexts = texts.join(spans.hint("merge"), "doc_id").select("doc_id", "text_key", "text", "keys", "spans").mapInArrow(
+             .mapInArrow(_in_several_documents, "doc_id long, span long")
+             .groupBy("doc_id").agg(F.collect_list("span").alias("spans")))
+    stretches = stored(spans.mapInArrow(_stretches, "doc_id long, stretches array<long>"))
+    del spans
+    release_shuffles(docs.sparkSession)
+    contexts = texts.join(stretches.hint("merge"), "doc_id").select(
+        "doc_id", "text_key", "text", "stretches").mapInArrow(
         _contexts, "key long, doc_id long, text_key long, first long, context binary")
     ranges = (contexts.repartition("key").sortWithinPartitions("key", "doc_id")
               .mapInArrow(_repeats, "doc_id long, text_key long, first long, stop long")
               .groupBy("doc_id").agg(F.collect_list(F.struct("text_key", "first", "stop")).alias("ranges")))
     return texts.join(ranges.hint("merge"), "doc_id", "left").select(
-        F.nullif("doc_id", F.lit(-(1 << 63))).alias("doc_id"), "text_key", "text", "ranges").mapInArrow(
+        F.nullif("doc_id", F.lit(_NO_ID)).alias("doc_id"), "text_key", "text", "ranges").mapInArrow(
         _kept, "doc_id long, n_bytes long, removed array<struct<first: long, stop: long>>, kept_sha256 string")
 
 
