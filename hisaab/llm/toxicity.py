@@ -6,8 +6,8 @@ its words, and a document is toxic unless all its sentences are clean:
 teaches the sentence scores, which then point out the offending sentence.
 
 The features are words and beginnings of words: those whose presence tells most
-about the labels, counted over all labelled documents. Their weights are fitted on about ``SAMPLE_DOCS`` documents of
-either label, chosen by a hash of the text.
+about the labels. All this is learnt from about ``SAMPLE_DOCS`` documents of either
+label; their labels are drawn first, so that no other text has to move.
 
 A text without words, or a null one, scores 0. If either label is missing, no text
 scores high.
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from hisaab.llm.common import read_documents
 
-SAMPLE_DOCS = 5000
+SAMPLE_DOCS = 10_000
 VOCABULARY = 2000
 # A feature has to occur in so many documents to be learnt from.
 LEAST_DOCS = 5
@@ -128,11 +128,19 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
              pa.array([c[1] for c in counts.values()], pa.int64())], ["feature", "clean", "toxic"])
 
 
+def sample_labels(labels: DataFrame) -> DataFrame:
+    """About ``SAMPLE_DOCS`` rows of either label, for rows of (doc_id, toxic)."""
+    labels = labels.where("toxic in (0, 1)").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    numbers = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
+    share = F.when(F.col("toxic") == 1, min(1.0, SAMPLE_DOCS / numbers.get(1, 1))).otherwise(
+        min(1.0, SAMPLE_DOCS / numbers.get(0, 1)))
+    return labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) < share * 1_000_003)
+
+
 def train(docs: DataFrame) -> SentenceModel:
-    """Learn from the columns ``text`` and ``toxic`` (0 or 1); rows that lack one
-    are left out."""
-    labelled = docs.where("text is not null and toxic in (0, 1)").select(
-        "text", F.col("toxic").cast("int").alias("toxic"))
+    """Learn from the columns ``text`` and ``toxic`` (0 or 1) of a bounded sample; rows
+    that lack one are left out."""
+    labelled = docs.where("text is not null and toxic in (0, 1)").select("text", "toxic")
     numbers = {r["toxic"]: r["count"] for r in labelled.groupBy("toxic").count().collect()}
     if len(numbers) < 2:
         return SentenceModel({})
@@ -157,9 +165,7 @@ def train(docs: DataFrame) -> SentenceModel:
                 [batch.column(1), pa.array(found, pa.list_(pa.list_(pa.int32()))),
                  pa.array(plain, pa.int64())], ["toxic", "found", "plain"])
 
-    share = F.when(F.col("toxic") == 1, min(1.0, SAMPLE_DOCS / numbers[1])).otherwise(
-        min(1.0, SAMPLE_DOCS / numbers[0]))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < share * 1_000_003).mapInArrow(
+    sample = labelled.mapInArrow(
         known_features, "toxic int, found array<array<int>>, plain long").collect()
     sentences = [(d, s) for d, row in enumerate(sample) for s in row["found"]]
     weights = _fit(
@@ -198,7 +204,7 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = read_documents(spark, root)
     labels = spark.read.parquet(f"{root.rstrip('/')}/labels.parquet")
     learnt = labels.where(~held_out() & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    model = train(docs.select("doc_id", "text").join(learnt, "doc_id"))
+    model = train(docs.select("doc_id", "text").join(F.broadcast(sample_labels(learnt)), "doc_id"))
     return score(docs, model).select(
         "doc_id", held_out().alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"), "worst_sentence")
