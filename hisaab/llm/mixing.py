@@ -23,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hisaab.llm.common import read_documents, stored
+from hisaab.llm.common import join_per_key, read_documents, stored
 
 WEIGHTS = (5, 2, 1)
 MOST_EPOCHS = 3
@@ -36,16 +36,21 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
+def _key(source: Column) -> Column:
+    """A source's name as a value that is never null and sorts null last."""
+    return F.coalesce(F.concat(F.lit("0"), source.cast("string")), F.lit("1"))
+
+
 def source_targets(sizes: DataFrame) -> DataFrame:
-    """source, source_size, target: words to take from each source.
+    """source, source_key, source_size, target: words to take from each source.
 
     Sources reach their limit in the order of limit by weight. Those at their
     limit get it; the others share what is left by weight.
     """
     # Windows without a partition: their table has one row per source.
-    by_source = (sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+    by_source = (sizes.groupBy("source", _key(F.col("source")).alias("source_key")).agg(F.sum("size").alias("source_size"))
                  .withColumn("place", F.row_number().over(
-                     Window.orderBy(F.col("source").asc_nulls_last())) - 1)
+                     Window.orderBy("source_key")) - 1)
                  .withColumn("weight", F.element_at(
                      F.array(*map(F.lit, WEIGHTS)), (F.col("place") % len(WEIGHTS) + 1).cast("int")))
                  .withColumn("most", F.col("source_size") * MOST_EPOCHS))
@@ -58,7 +63,7 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     levels = by_source.withColumn("level", level).withColumn(
         "free", F.col("level") * F.col("weight") < F.col("most"))
     shared = F.max(F.when(F.col("free"), F.col("level"))).over(everything)
-    return levels.select("source", "source_size", F.when(
+    return levels.select("source", "source_key", "source_size", F.when(
         F.col("free"), F.least(shared * F.col("weight"), F.col("most").cast("double")))
         .otherwise(F.col("most").cast("double")).alias("target"))
 
@@ -83,27 +88,25 @@ def mix(docs: DataFrame, quality: DataFrame | None = None, id_col: str = "doc_id
     rows = stored(rows.withColumn("key", -F.log(chance) / weight)
                   .withColumn("bucket", F.floor((1 - F.exp(-F.col("key"))) * BUCKETS))
                   .select("doc_id", "text_key", "source", "size", "key", "bucket"))
-    targets = source_targets(rows).withColumn(
+    rows = rows.withColumn("source_key", _key(F.col("source")))
+    targets = source_targets(rows).drop("source").withColumn(
         "whole", F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
         .otherwise(0)).withColumn("budget", F.col("target") - F.col("whole") * F.col("source_size"))
-    running = Window.partitionBy("source").orderBy("bucket")
-    buckets = (rows.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size"))
+    running = Window.partitionBy("source_key").orderBy("bucket")
+    buckets = (rows.groupBy("source_key", "bucket").agg(F.sum("size").alias("bucket_size"))
                .withColumn("until", F.sum("bucket_size").over(running)))
-    of_source = targets.withColumnRenamed("source", "of_source")
-    same_source = F.col("source").eqNullSafe(F.col("of_source"))
     # The budget ends in one bucket of each source.
     before = F.col("until") - F.col("bucket_size")
-    last = buckets.join(of_source, same_source).where(
+    last = buckets.join(targets, "source_key").where(
         (F.col("bucket_size") > 0) & (before <= F.col("budget")) & (F.col("budget") < F.col("until"))
-    ).select("source", F.col("bucket").alias("last_bucket"), (F.col("budget") - before).alias("left"))
-    plan = of_source.join(last, same_source, "left").drop("source")
-    placed = rows.join(plan, same_source).drop("of_source")
+    ).select("source_key", F.col("bucket").alias("last_bucket"), (F.col("budget") - before).alias("left"))
+    placed = join_per_key(rows, targets.join(last, "source_key", "left"), ["source_key"], "source_size")
     columns = ["doc_id", "text_key", "size", "source", "source_size", "target"]
     inside = F.coalesce(F.col("bucket") < F.col("last_bucket"), F.lit(True)) & (F.col("budget") > 0)
     whole = placed.where(~F.col("bucket").eqNullSafe(F.col("last_bucket"))).select(
         *columns, (F.col("whole") + inside.cast("long")).alias("epochs"))
     # A document is taken if that brings the sum nearer to the budget.
-    taken = F.sum("size").over(Window.partitionBy("source").orderBy("key", "doc_id", "text_key")
+    taken = F.sum("size").over(Window.partitionBy("source_key").orderBy("key", "doc_id", "text_key")
                                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ending = placed.where(F.col("bucket") == F.col("last_bucket")).select(
         *columns, (F.col("whole") + (taken - F.col("size") / 2 <= F.col("left")).cast("long"))
