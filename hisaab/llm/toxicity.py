@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from hisaab.llm.common import read_documents
 
-SAMPLE_DOCS = 10_000
+SAMPLE_DOCS = 5000
 VOCABULARY = 2000
 # A feature has to occur in so many documents to be learnt from.
 LEAST_DOCS = 5
