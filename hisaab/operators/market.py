@@ -35,7 +35,7 @@ def parse_fund_lines(lines: DataFrame) -> DataFrame:
     code = F.get(parts, 0)
     nav_text = strip_outer(F.get(parts, 4))
     reason = (F.when(F.size(parts) < 5, F.lit("few_fields"))
-              .when(~F.coalesce(code.rlike("^[0-9]+$"), F.lit(False)), F.lit("bad_code"))
+              .when(~F.coalesce(code.rlike(r"^[0-9]+\z"), F.lit(False)), F.lit("bad_code"))
               .when(~F.coalesce(nav_text.rlike(PLAIN_DECIMAL), F.lit(False)), F.lit("bad_nav")))
     return lines.select("seq", "line", code.alias("code"), F.get(parts, 3).alias("name"),
                         nav_text.try_cast("decimal(18,4)").alias("nav"), reason.alias("reason"))

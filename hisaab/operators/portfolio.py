@@ -64,7 +64,7 @@ def record_sales(forms: DataFrame) -> DataFrame:
     s = F.col("sale")
     sales = forms.filter(F.col("form") == "sale")
     txn_date = date_part(F.col("submitted_at"))
-    amount = (s.qty.try_cast("decimal(18,8)") * s.price.try_cast("decimal(18,8)")).cast("decimal(18,2)")
+    amount = (s.qty.try_cast("decimal(20,8)") * s.price.try_cast("decimal(18,8)")).cast("decimal(18,2)")
     return sales.select(
         "seq", "owner_id", F.col("seq").cast("string").alias("id"), txn_date.alias("txn_date"),
         F.lit("Income").alias("type"), F.lit(SALE_CATEGORY).alias("category"),
@@ -112,7 +112,7 @@ def resolve_prices(tickers: DataFrame, funds: DataFrame, closes: DataFrame) -> D
 
 def value_position(qty, price):
     """qty x price rounded half up to 2 places, computed exactly in decimals."""
-    return (qty.cast("decimal(24,6)") * price.cast("decimal(13,4)")).cast("decimal(28,2)")
+    return (qty.cast("decimal(20,6)") * price.cast("decimal(17,4)")).cast("decimal(28,2)")
 
 
 def holdings_valuation(positions: DataFrame, names: DataFrame, prices: DataFrame) -> DataFrame:
@@ -159,8 +159,8 @@ def portfolio_value_history(trades: DataFrame, calendar: DataFrame, start: str,
     priced = (days.join(calendar.select(F.col("symbol").alias("quote_symbol"), "price_date",
                                         "close"), ["quote_symbol", "price_date"])
               .groupBy("owner_id", "price_date")
-              .agg(F.sum(F.col("_held").cast("decimal(24,6)")
-                         * F.coalesce(F.col("close"), F.lit(0)).cast("decimal(13,4)"))
+              .agg(F.sum(F.col("_held").cast("decimal(20,6)")
+                         * F.coalesce(F.col("close"), F.lit(0)).cast("decimal(17,4)"))
                    .alias("_value"),
                    F.count(F.lit(1)).alias("priced_tickers")))
     first_trade = trades.groupBy("owner_id").agg(F.min("txn_date").alias("_first"))

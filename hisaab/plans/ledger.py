@@ -11,7 +11,7 @@ from hisaab.operators.splits import amount_owed, pending_debts
 from hisaab.plans.common import (CATEGORY_KEEP, REPORT_AS_OF, REPORT_FY, TOTALS_KEEP,
                                  clean_ledger, clean_splits, households)
 from hisaab.session import fresh_dir
-from hisaab.sources import read_table, table_path, write_partitions
+from hisaab.sources import read_stored, read_table, table_path, write_partitions
 
 
 def clean_ledger_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -24,7 +24,7 @@ def clean_ledger_table(spark: SparkSession, root: str, target: str | None = None
     target = target or fresh_dir(spark, "clean_ledger")
     clean = clean_ledger(spark, root).select(*ops.CLEAN_COLUMNS)
     write_partitions(clean, target, ["fy"], inputs=[table_path(root, "ledger_entries")])
-    return spark.read.parquet(target).select(*ops.CLEAN_COLUMNS)
+    return read_stored(spark, target, clean.schema).select(*ops.CLEAN_COLUMNS)
 
 
 def period_ledger(spark: SparkSession, root: str, fy: str | None = REPORT_FY,

@@ -10,7 +10,7 @@ from hisaab.operators.forms import LEDGER_ROW_COLUMNS
 from hisaab.plans.common import (HISTORY_START, REPORT_AS_OF, clean_ledger, daily_prices,
                                  equity_lookup, fund_lookup, held_tickers, trades)
 from hisaab.session import fresh_dir
-from hisaab.sources import append_new_rows, read_table
+from hisaab.sources import append_new_rows, read_stored, read_table
 
 
 def portfolio_trades(spark: SparkSession, root: str) -> DataFrame:
@@ -44,7 +44,7 @@ def record_sales(spark: SparkSession, root: str, target: str | None = None) -> D
     rows = ops.record_sales(read_table(spark, root, "form_submissions"))
     target = target or fresh_dir(spark, "ledger")
     append_new_rows(spark, rows, target, ["seq", "id"], partition_by=["fy"])
-    return spark.read.parquet(target).select(*LEDGER_ROW_COLUMNS)
+    return read_stored(spark, target, rows.schema).select(*LEDGER_ROW_COLUMNS)
 
 
 def resolve_names(spark: SparkSession, root: str) -> DataFrame:

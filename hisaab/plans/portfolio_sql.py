@@ -40,7 +40,7 @@ SELECT ticker, {_QUOTE} AS quote_symbol FROM (SELECT DISTINCT ticker FROM trades
 RECORD_SALES = """
 SELECT seq, owner_id, seq::VARCHAR AS id, submitted_at::DATE AS txn_date, 'Income' AS type,
        'Investment Payout' AS category,
-       (sale.qty::DECIMAL(18,8)::DECIMAL(38,8) * sale.price::DECIMAL(18,8)::DECIMAL(38,8))::DECIMAL(18,2) AS amount,
+       (sale.qty::DECIMAL(20,8)::DECIMAL(38,8) * sale.price::DECIMAL(18,8)::DECIMAL(38,8))::DECIMAL(18,2) AS amount,
        '[Ticker: ' || sale.ticker || ', Qty: ' || (-(sale.qty::DECIMAL(24,6)))::VARCHAR
          || '] Sold Asset' AS details,
        year(submitted_at)::INT AS year,
@@ -86,5 +86,5 @@ HOLDINGS_VALUATION = f"""WITH {TRADES_CTE}, {FUND_LOOKUP_CTE}, {EQUITY_LOOKUP_CT
 tickers AS (SELECT DISTINCT ticker FROM trades), {_NAMES}, {_PRICES},
 h AS (SELECT owner_id, ticker, SUM(qty)::DECIMAL(28,6) AS qty FROM trades GROUP BY ALL)
 SELECT h.owner_id, h.ticker, h.qty, n.name, n.name_source, p.price, p.price_source,
-       (h.qty::DECIMAL(24,6) * p.price::DECIMAL(13,4))::DECIMAL(28,2) AS value
+       (h.qty::DECIMAL(20,6) * p.price::DECIMAL(17,4))::DECIMAL(28,2) AS value
 FROM h JOIN names n USING (ticker) JOIN prices p USING (ticker)"""

@@ -11,7 +11,7 @@ from hisaab.operators import ledger as ledger_ops
 from hisaab.operators import registers as ops
 from hisaab.operators import splits as split_ops
 from hisaab.session import fresh_dir
-from hisaab.sources import append_new_rows, read_table, table_path, write_snapshot
+from hisaab.sources import append_new_rows, read_stored, read_table, table_path, write_snapshot
 
 CARD_COLUMNS = ["seq", "owner_id", "card_name", "total_limit", "statement_date", "target_spend"]
 SUBSCRIPTION_COLUMNS = ["seq", "owner_id", "service_name", "category", "billing_cycle", "amount",
@@ -27,7 +27,7 @@ def append_transactions(spark: SparkSession, root: str, target: str | None = Non
     rows = form_ops.append_transactions(read_table(spark, root, "form_submissions"))
     target = target or fresh_dir(spark, "ledger")
     append_new_rows(spark, rows, target, ["seq", "id"], partition_by=["fy"])
-    return spark.read.parquet(target).select(*form_ops.LEDGER_ROW_COLUMNS)
+    return read_stored(spark, target, rows.schema).select(*form_ops.LEDGER_ROW_COLUMNS)
 
 
 def add_goals(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -35,7 +35,7 @@ def add_goals(spark: SparkSession, root: str, target: str | None = None) -> Data
     rows = form_ops.add_goals(read_table(spark, root, "form_submissions"))
     target = target or fresh_dir(spark, "goals")
     append_new_rows(spark, rows, target, ["seq"])
-    return spark.read.parquet(target).select(*GOAL_COLUMNS)
+    return read_stored(spark, target, rows.schema).select(*GOAL_COLUMNS)
 
 
 def replace_cards(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

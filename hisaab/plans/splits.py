@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hisaab.operators import splits as ops
 from hisaab.plans.common import clean_splits, households
 from hisaab.session import fresh_dir
-from hisaab.sources import append_new_rows, read_table, table_path, write_snapshot
+from hisaab.sources import append_new_rows, read_stored, read_table, table_path, write_snapshot
 
 
 def clean_splits_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -47,4 +47,4 @@ def add_splits(spark: SparkSession, root: str, target: str | None = None) -> Dat
     rows = ops.add_splits(read_table(spark, root, "form_submissions"), households(spark, root))
     target = target or fresh_dir(spark, "splits")
     append_new_rows(spark, rows, target, ["seq", "id"])
-    return spark.read.parquet(target).select(*ops.CLEAN_SPLIT_COLUMNS)
+    return read_stored(spark, target, rows.schema).select(*ops.CLEAN_SPLIT_COLUMNS)

@@ -2,10 +2,10 @@
 
 from hisaab.sources.schemas import TABLES
 from hisaab.sources.storage import (append_new_rows, check_not_input, read_if_exists,
-                                    write_partitions, write_snapshot)
+                                    read_stored, write_partitions, write_snapshot)
 from hisaab.sources.tables import (conform, conform_table, empty_table, read_stream, read_table,
                                    table_path)
 
 __all__ = ["TABLES", "append_new_rows", "check_not_input", "conform", "conform_table", "empty_table",
-           "read_if_exists", "read_stream", "read_table", "table_path", "write_partitions",
+           "read_if_exists", "read_stored", "read_stream", "read_table", "table_path", "write_partitions",
            "write_snapshot"]

@@ -13,6 +13,7 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def _norm(path: str) -> str:
@@ -66,6 +67,12 @@ def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | N
         raise
 
 
+def read_stored(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that a job has written; one that got no rows yet is empty."""
+    stored = read_if_exists(spark, path, schema)
+    return spark.createDataFrame([], schema) if stored is None else stored
+
+
 def append_new_rows(spark: SparkSession, rows: DataFrame, target: str, key: list[str],
                     partition_by: list[str] | None = None, order_col: str = "seq") -> int:
     """Append the rows whose ``key`` is not stored in ``target`` yet.
@@ -77,7 +84,9 @@ def append_new_rows(spark: SparkSession, rows: DataFrame, target: str, key: list
     """
     rows = rows.dropDuplicates(key)
     existing = read_if_exists(spark, target)
-    if existing is not None and set(key) <= set(existing.columns):
+    if existing is not None:
+        if missing := set(key) - set(existing.columns):
+            raise ValueError(f"{target!r} lacks the key columns {sorted(missing)}")
         bounds = rows.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
         if bounds is None or bounds["lo"] is None:
             return 0

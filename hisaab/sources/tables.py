@@ -9,8 +9,6 @@ empty table; any other read error fails the job.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,6 +86,13 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
         raise
 
 
+def _is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on whatever file system Spark reads it from."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = jvm_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return files.exists(jvm_path) and files.getFileStatus(jvm_path).isDirectory()
+
+
 def read_stream(spark: SparkSession, root: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a stored Parquet table as a file stream, with its declared schema.
@@ -101,6 +106,7 @@ def read_stream(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path) or "://" in path and not path.startswith("file:"):
+    if _is_folder(spark, path):
         return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    folder, _, file = path.rpartition("/")
+    return reader.option("pathGlobFilter", file).parquet(folder)

@@ -28,7 +28,8 @@ from hisaab.operators import ledger as ledger_ops
 from hisaab.operators import portfolio as portfolio_ops
 from hisaab.operators import splits as split_ops
 from hisaab.session import fresh_dir
-from hisaab.sources import append_new_rows, read_stream, read_table
+from hisaab.sources import (append_new_rows, empty_table, read_stored, read_stream,
+                            read_table)
 from hisaab.streaming.changelog import current_values, start_changelog
 
 TOTAL_COLUMNS = ["income", "expenses", "savings", "net_balance"]
@@ -144,7 +145,8 @@ def run_form_stream_to_ledger(spark: SparkSession, root: str, work: str | None =
     """Append all available form rows to the ledger table and return its rows."""
     work = work or fresh_dir(spark, "form_stream_to_ledger")
     start_form_stream_to_ledger(spark, root, work, ONCE).awaitTermination()
-    return spark.read.parquet(_paths(work)[0]).select(*form_ops.LEDGER_ROW_COLUMNS)
+    schema = form_ops.append_transactions(empty_table(spark, "form_submissions")).schema
+    return read_stored(spark, _paths(work)[0], schema).select(*form_ops.LEDGER_ROW_COLUMNS)
 
 
 def _version_of(path: str) -> int | None:
@@ -161,7 +163,9 @@ def latest_matrix(spark: SparkSession, out: str, before: int | None = None) -> D
     """
     try:
         files = spark.read.parquet(out).inputFiles()
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return None
     versions = {v for v in map(_version_of, files) if v is not None}
     if before is not None:
