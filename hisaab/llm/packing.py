@@ -17,7 +17,6 @@ packed as often as they occur.
 
 from __future__ import annotations
 
-import base64
 import json
 import os
 import zlib
