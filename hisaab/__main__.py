@@ -15,11 +15,11 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from hisaab.plans import budget, ledger, market, portfolio, registers, splits
+from hisaab.plans import budget, dashboard, ledger, market, portfolio, registers, splits
 from hisaab.session import build_session
 from hisaab.streaming import live
 
-_MODULES = [ledger, splits, budget, portfolio, market, registers]
+_MODULES = [ledger, splits, budget, portfolio, market, registers, dashboard]
 _STREAMS = {
     "ledger_live_totals": live.run_ledger_live_totals,
     "live_category_totals": live.run_live_category_totals,

@@ -26,10 +26,13 @@ def budget_matrix_typed(matrix: DataFrame) -> DataFrame:
     return matrix.select("seq", "owner_id", "type", "category", *months, "notes")
 
 
-def budget_long_form(typed: DataFrame) -> DataFrame:
-    """One row per matrix row and month, April to March (a narrow Expand, no shuffle)."""
-    return (typed.select("seq", "owner_id", "type", "category", *FY_MONTHS)
-            .unpivot(["seq", "owner_id", "type", "category"], FY_MONTHS, "month", "amount"))
+def budget_long_form(typed: DataFrame, months: list[str] = FY_MONTHS) -> DataFrame:
+    """One row per matrix row and month, by default April to March (a narrow Expand,
+    no shuffle). No months give no rows."""
+    keys = ["seq", "owner_id", "type", "category"]
+    rows = typed if months else typed.limit(0)
+    months = months or FY_MONTHS
+    return rows.select(*keys, *months).unpivot(keys, months, "month", "amount")
 
 
 def budget_month_lines(matrix: DataFrame, month: str) -> DataFrame:

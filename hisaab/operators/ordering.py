@@ -4,7 +4,9 @@
 partition. Instead the rows are range-partitioned and sorted, each partition
 is counted, and a running sum over those counts (one row per partition, a
 bounded table) gives each partition's starting offset. A row's position is
-its partition offset plus its index inside the sorted partition.
+its partition offset plus its index inside the sorted partition. Range bounds come
+from a sample, which differs between runs, so the dealt rows are stored once in the
+shared folder, and both the counts and the result read them there.
 """
 
 from __future__ import annotations
@@ -12,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hisaab.session import fresh_dir
+
 # A partition's rows get ids ``(partition << 33) + index`` from
 # monotonically_increasing_id; masking the low 33 bits recovers the index.
 _INDEX_MASK = (1 << 33) - 1
@@ -26,6 +30,9 @@ def global_positions(df: DataFrame, order: list[Column | str], name: str = "posi
     ranged = (df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
               .withColumn("_part", F.spark_partition_id())
               .withColumn("_index", F.monotonically_increasing_id().bitwiseAND(F.lit(_INDEX_MASK))))
+    dealt = fresh_dir(df.sparkSession, "positions")
+    ranged.write.parquet(dealt)
+    ranged = df.sparkSession.read.schema(ranged.schema).parquet(dealt)
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",

@@ -115,6 +115,16 @@ def value_position(qty, price):
     return (qty.cast("decimal(20,6)") * price.cast("decimal(17,4)")).cast("decimal(28,2)")
 
 
+def value_positions(positions: DataFrame, prices: DataFrame) -> DataFrame:
+    """Market value per household: quantities times prices, summed exactly and then
+    rounded half up to 2 places."""
+    exact = F.col("qty").cast("decimal(20,6)") * F.col("price").cast("decimal(17,4)")
+    return (positions.select("owner_id", "ticker", "qty")
+            .join(prices.select("ticker", "price"), "ticker", "left")
+            .groupBy("owner_id")
+            .agg(F.coalesce(F.sum(exact), F.lit(0)).cast("decimal(28,2)").alias("value")))
+
+
 def holdings_valuation(positions: DataFrame, names: DataFrame, prices: DataFrame) -> DataFrame:
     """Quantity, display name, unit price and market value per (owner, ticker)."""
     return (positions.select("owner_id", "ticker", "qty")

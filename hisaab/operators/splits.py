@@ -93,3 +93,37 @@ def add_splits(forms: DataFrame, households: DataFrame) -> DataFrame:
         (total / 2).cast(SHARE).alias("split_amount"),
         F.col("split.description").alias("description"),
         F.lit(PENDING).alias("status"))
+
+
+def settle_up(splits: DataFrame) -> DataFrame:
+    """Payments that clear every household's pending shared expenses.
+
+    Those who owe and those who are owed stand in two lines, largest balance first
+    (ties by name), and pay off one another in that order. Laid end to end, the
+    balances of either line cut the same total into pieces; each piece between two
+    neighbouring cuts is one payment. So the cuts of both lines, sorted together, give
+    all payments in one pass over a household's people.
+    """
+    people = F.array(
+        F.struct(F.col("payer").alias("name"), F.col("split_amount").alias("amount")),
+        F.struct(F.col("debtor").alias("name"), (-F.col("split_amount")).alias("amount")))
+    balances = (splits.filter((F.col("status") == PENDING) & F.col("payer").isNotNull()
+                              & F.col("debtor").isNotNull())
+                .select("owner_id", F.inline(people))
+                .groupBy("owner_id", "name").agg(F.sum("amount").alias("balance"))
+                .filter(F.col("balance") != 0))
+    owes = F.col("balance") < 0
+    line = (Window.partitionBy("owner_id", owes).orderBy(F.abs("balance").desc(), "name")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    cuts = (balances.withColumn("_cut", F.sum(F.abs("balance")).over(line))
+            .groupBy("owner_id", "_cut")
+            .agg(F.max(F.when(owes, F.col("name"))).alias("_from"),
+                 F.max(F.when(~owes, F.col("name"))).alias("_to")))
+    # From the last cut back: whoever's piece a cut lies in is the latest one seen.
+    back = Window.partitionBy("owner_id").orderBy(F.desc("_cut"))
+    seen = back.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return cuts.select(
+        "owner_id", F.last("_from", ignorenulls=True).over(seen).alias("from_name"),
+        F.last("_to", ignorenulls=True).over(seen).alias("to_name"),
+        (F.col("_cut") - F.coalesce(F.lead("_cut").over(back), F.lit(0)))
+        .cast("decimal(29,3)").alias("amount"))

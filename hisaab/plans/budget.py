@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hisaab.functions import FY_MONTHS
 from hisaab.operators import budget as ops
 from hisaab.plans.common import CATEGORY_KEEP, REPORT_FY, clean_ledger
+from hisaab.plans.stored import stored_budget
 from hisaab.session import fresh_dir
 from hisaab.sources import read_table, table_path, write_snapshot
 
@@ -18,7 +19,9 @@ def budget_matrix_typed(spark: SparkSession, root: str) -> DataFrame:
     return ops.budget_matrix_typed(read_table(spark, root, "budget_matrix"))
 
 
-def budget_long(spark: SparkSession, root: str) -> DataFrame:
+def budget_long(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    if store is not None:
+        return ops.budget_long_form(stored_budget(spark, store))
     return ops.budget_long_form(budget_matrix_typed(spark, root))
 
 
@@ -59,7 +62,8 @@ def budget_upsert(spark: SparkSession, root: str, target: str | None = None) ->
     return spark.read.parquet(target).select(*UPSERT_COLUMNS)
 
 
-def budget_vs_actual(spark: SparkSession, root: str, fy: str = REPORT_FY) -> DataFrame:
+def budget_vs_actual(spark: SparkSession, root: str, fy: str = REPORT_FY,
+                     store: str | None = None) -> DataFrame:
     """Monthly budget against actual ledger amounts for one fiscal year."""
-    return ops.budget_vs_actual(budget_long(spark, root), clean_ledger(spark, root, CATEGORY_KEEP),
-                                fy)
+    return ops.budget_vs_actual(budget_long(spark, root, store),
+                                clean_ledger(spark, root, CATEGORY_KEEP, store), fy)

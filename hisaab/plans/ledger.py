@@ -10,39 +10,38 @@ from hisaab.operators import ledger as ops
 from hisaab.operators.splits import amount_owed, pending_debts
 from hisaab.plans.common import (CATEGORY_KEEP, REPORT_AS_OF, REPORT_FY, TOTALS_KEEP,
                                  clean_ledger, clean_splits, households)
+from hisaab.plans.stored import save_feed
 from hisaab.session import fresh_dir
-from hisaab.sources import read_stored, read_table, table_path, write_partitions
+from hisaab.sources import read_table, table_path
 
 
 def clean_ledger_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Clean the raw ledger and store it as a table partitioned by ``fy``.
-
-    Writing replaces exactly the fiscal-year partitions present (dynamic
-    overwrite), so a rerun or a restart after a failure leaves each ``seq``
-    stored once. Returns the stored table.
-    """
-    target = target or fresh_dir(spark, "clean_ledger")
+    """Clean the raw ledger and store it, partitioned by ``fy``, in the ledger table
+    ``target``. A rerun stores a new version, so each ``seq`` counts once; rows saved
+    from forms stay. Returns the cleaned rows as stored."""
     clean = clean_ledger(spark, root).select(*ops.CLEAN_COLUMNS)
-    write_partitions(clean, target, ["fy"], inputs=[table_path(root, "ledger_entries")])
-    return read_stored(spark, target, clean.schema).select(*ops.CLEAN_COLUMNS)
+    return save_feed(spark, clean, target or fresh_dir(spark, "ledger"),
+                     [table_path(root, "ledger_entries")], "fy")
 
 
 def period_ledger(spark: SparkSession, root: str, fy: str | None = REPORT_FY,
-                  month: str | None = None) -> DataFrame:
+                  month: str | None = None, store: str | None = None) -> DataFrame:
     """Clean ledger rows of one period (optional fiscal year and month name):
     the transactions list behind the dashboard's period filter. The filter
     runs on the typed rows before the de-duplication shuffle."""
-    return ops.filter_period(clean_ledger(spark, root), fy, month).select(*ops.CLEAN_COLUMNS)
+    ledger = clean_ledger(spark, root, store=store)
+    return ops.filter_period(ledger, fy, month).select(*ops.CLEAN_COLUMNS)
 
 
-def fiscal_year_totals(spark: SparkSession, root: str) -> DataFrame:
+def fiscal_year_totals(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Income, expenses, savings and net balance per household and fiscal year."""
-    return ops.type_totals(clean_ledger(spark, root, TOTALS_KEEP), ["owner_id", "fy"])
+    return ops.type_totals(clean_ledger(spark, root, TOTALS_KEEP, store), ["owner_id", "fy"])
 
 
-def monthly_type_totals(spark: SparkSession, root: str) -> DataFrame:
+def monthly_type_totals(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Income, expenses, savings and net balance per household, fiscal year and month."""
-    return ops.type_totals(clean_ledger(spark, root, TOTALS_KEEP), ["owner_id", "fy", "month"])
+    return ops.type_totals(clean_ledger(spark, root, TOTALS_KEEP, store),
+                           ["owner_id", "fy", "month"])
 
 
 def ledger_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -50,81 +49,86 @@ def ledger_validation(spark: SparkSession, root: str) -> DataFrame:
     return ops.ledger_validation(read_table(spark, root, "ledger_entries"))
 
 
-def category_totals(spark: SparkSession, root: str) -> DataFrame:
+def category_totals(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Sum and count per household, fiscal year, type and category."""
-    return ops.category_totals(clean_ledger(spark, root, CATEGORY_KEEP))
+    return ops.category_totals(clean_ledger(spark, root, CATEGORY_KEEP, store))
 
 
-def category_shares(spark: SparkSession, root: str) -> DataFrame:
+def category_shares(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Category fractions of each household's positive type totals per fiscal year."""
-    return ops.category_shares(clean_ledger(spark, root, CATEGORY_KEEP), ["owner_id", "fy"]).select(
+    ledger = clean_ledger(spark, root, CATEGORY_KEEP, store)
+    return ops.category_shares(ledger, ["owner_id", "fy"]).select(
         "owner_id", "fy", "type", "category", "amount", "share")
 
 
-def category_breakdown(spark: SparkSession, root: str) -> DataFrame:
+def category_breakdown(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Donut slices per household, fiscal year and type, small categories folded."""
-    return ops.category_breakdown(clean_ledger(spark, root, CATEGORY_KEEP), ["owner_id", "fy"]).select(
+    ledger = clean_ledger(spark, root, CATEGORY_KEEP, store)
+    return ops.category_breakdown(ledger, ["owner_id", "fy"]).select(
         "owner_id", "fy", "type", "category", "is_other", "amount", "share")
 
 
 def dashboard_breakdowns(spark: SparkSession, root: str, fy: str | None = REPORT_FY,
-                         month: str | None = None) -> DataFrame:
+                         month: str | None = None, store: str | None = None) -> DataFrame:
     """The dashboard's three donut charts for every household and one period."""
-    period = ops.filter_period(clean_ledger(spark, root, CATEGORY_KEEP), fy, month)
+    period = ops.filter_period(clean_ledger(spark, root, CATEGORY_KEEP, store), fy, month)
     return ops.category_breakdown(period, ["owner_id"]).select(
         "owner_id", "type", "category", "is_other", "amount", "share")
 
 
 def dashboard_kpis(spark: SparkSession, root: str, fy: str | None = REPORT_FY,
-                   month: str | None = None) -> DataFrame:
+                   month: str | None = None, store: str | None = None) -> DataFrame:
     """Headline figures per household for one period, plus gross pending debt
     over all dates. Every household gets a row; idle ones show zeros."""
     owners = households(spark, root)
-    period = ops.filter_period(clean_ledger(spark, root, TOTALS_KEEP), fy, month)
-    owed = amount_owed(pending_debts(clean_splits(spark, root), owners), ["owner_id"])
+    period = ops.filter_period(clean_ledger(spark, root, TOTALS_KEEP, store), fy, month)
+    owed = amount_owed(pending_debts(clean_splits(spark, root, store), owners), ["owner_id"])
     return (ops.zero_filled_totals(owners, period)
             .join(owed.select("owner_id", F.col("owed").alias("owed_pending")), "owner_id", "left"))
 
 
-def month_across_years_totals(spark: SparkSession, root: str, month: str = "March") -> DataFrame:
+def month_across_years_totals(spark: SparkSession, root: str, month: str = "March",
+                              store: str | None = None) -> DataFrame:
     """Totals per household for one month name summed across all years."""
     owners = households(spark, root)
     return ops.zero_filled_totals(
-        owners, ops.filter_period(clean_ledger(spark, root, TOTALS_KEEP), None, month))
+        owners, ops.filter_period(clean_ledger(spark, root, TOTALS_KEEP, store), None, month))
 
 
-def categories_by_type(spark: SparkSession, root: str) -> DataFrame:
+def categories_by_type(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Each household's categories per type in order of first appearance."""
-    return ops.categories_by_type(clean_ledger(spark, root, CATEGORY_KEEP))
+    return ops.categories_by_type(clean_ledger(spark, root, CATEGORY_KEEP, store))
 
 
-def fiscal_year_list(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF) -> DataFrame:
+def fiscal_year_list(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF,
+                     store: str | None = None) -> DataFrame:
     """Fiscal years per household for the period filter, newest first."""
     current = fiscal_year(F.to_date(F.lit(as_of)))
-    return ops.fiscal_year_list(clean_ledger(spark, root, []), households(spark, root), current)
+    return ops.fiscal_year_list(clean_ledger(spark, root, [], store), households(spark, root),
+                                current)
 
 
-def format_money_report(spark: SparkSession, root: str) -> DataFrame:
+def format_money_report(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Fiscal-year totals with money as whole-rupee text."""
-    totals = fiscal_year_totals(spark, root)
+    totals = fiscal_year_totals(spark, root, store=store)
     return totals.select("owner_id", "fy", *[format_rupees(F.col(c)).alias(c)
                                              for c in ["income", "expenses", "savings",
                                                        "net_balance"]])
 
 
-def platform_category_mix(spark: SparkSession, root: str) -> DataFrame:
+def platform_category_mix(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Positive amounts, household counts and shares per fy, type and category."""
-    return ops.platform_category_mix(clean_ledger(spark, root, CATEGORY_KEEP))
+    return ops.platform_category_mix(clean_ledger(spark, root, CATEGORY_KEEP, store))
 
 
-def back_dated_restatements(spark: SparkSession, root: str) -> DataFrame:
+def back_dated_restatements(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Rows that landed after their fiscal year closed, per household and year."""
-    return ops.back_dated_restatements(clean_ledger(spark, root, ["arrived_at"]))
+    return ops.back_dated_restatements(clean_ledger(spark, root, ["arrived_at"], store))
 
 
-def expense_percentiles(spark: SparkSession, root: str) -> DataFrame:
+def expense_percentiles(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Approximate median and 90th percentile of expenses per fy and category."""
-    return ops.expense_percentiles(clean_ledger(spark, root, CATEGORY_KEEP))
+    return ops.expense_percentiles(clean_ledger(spark, root, CATEGORY_KEEP, store))
 
 
 def duplicate_submission_flags(spark: SparkSession, root: str,

@@ -48,6 +48,9 @@ FORM_SUBMISSIONS = _schema(
 CARD_WALLET = _schema(("seq", L), ("owner_id", L), ("card_name", S), ("total_limit", S),
                       ("statement_date", S), ("target_spend", S))
 
+# Which card paid which ledger entry.
+CARD_CHARGES = _schema(("ledger_seq", L), ("card_seq", L))
+
 SUBSCRIPTION_REGISTER = _schema(("seq", L), ("owner_id", L), ("service_name", S),
                                 ("category", S), ("billing_cycle", S), ("amount", S),
                                 ("next_due_date", S))
@@ -78,6 +81,7 @@ TABLES: dict[str, StructType] = {
     "split_entries": SPLIT_ENTRIES,
     "form_submissions": FORM_SUBMISSIONS,
     "card_wallet": CARD_WALLET,
+    "card_charges": CARD_CHARGES,
     "subscription_register": SUBSCRIPTION_REGISTER,
     "loans": LOANS,
     "assets": ASSETS,

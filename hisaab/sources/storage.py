@@ -3,7 +3,8 @@
 Plain Parquet folders have no MERGE, and overwriting a folder that the same
 plan reads destroys it. Writers here therefore either write a new snapshot
 folder (refusing a target that is one of the inputs), or append only rows
-whose key is not yet stored, which makes reruns and restarts idempotent.
+whose key is not yet stored, which makes reruns and restarts idempotent. A
+table that is replaced as a whole is a folder of numbered snapshots.
 """
 
 from __future__ import annotations
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+VERSION = "version="
+
+
 def _norm(path: str) -> str:
     if path.startswith("file:"):
         path = path[len("file:"):]
@@ -44,17 +48,35 @@ def write_snapshot(df: DataFrame, target: str, inputs: list[str],
     return target
 
 
-def write_partitions(df: DataFrame, target: str, partition_by: list[str],
-                     inputs: list[str] | None = None) -> str:
-    """Replace exactly the partitions present in ``df`` (dynamic overwrite).
+def file_system(spark: SparkSession, path: str):
+    """``path`` as a Hadoop path, and the file system Spark reads it from."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path, jvm_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    Rerunning the same job rewrites the same partitions, so each row is stored
-    once however often the job is restarted.
-    """
-    check_not_input(target, inputs or [])
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*partition_by).parquet(target))
-    return target
+
+def _versions(spark: SparkSession, table: str) -> dict[int, object]:
+    folder, files = file_system(spark, table)
+    if not files.exists(folder):
+        return {}
+    paths = [status.getPath() for status in files.listStatus(folder)]
+    return {int(p.getName()[len(VERSION):]): p for p in paths if p.getName().startswith(VERSION)}
+
+
+def latest_version(spark: SparkSession, table: str, before: int | None = None) -> str | None:
+    """Folder of the newest version of ``table`` (below ``before`` when given)
+    whose write finished, or ``None``."""
+    _, files = file_system(spark, table)
+    for number, path in sorted(_versions(spark, table).items(), reverse=True):
+        done = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+        if (before is None or number < before) and files.exists(done):
+            return f"{table}/{VERSION}{number}"
+    return None
+
+
+def next_version(spark: SparkSession, table: str) -> str:
+    """Unused folder for a new version of ``table``. Readers keep to the version
+    they opened, and see the new one once it is complete."""
+    return f"{table}/{VERSION}{max(_versions(spark, table), default=0) + 1}"
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from hisaab.sources.schemas import TABLES
+from hisaab.sources.storage import file_system
 
 
 # A table missing one of these columns is replaced by its declared empty
@@ -24,6 +25,8 @@ REQUIRED_COLUMNS = {
     "split_entries": ["debtor"],
     "card_wallet": ["card_name"],
 }
+# What Spark says of a folder without any Parquet file in it.
+NO_FILES = "UNABLE_TO_INFER_SCHEMA"
 
 
 def table_path(root: str, name: str, fmt: str = "parquet") -> str:
@@ -68,15 +71,33 @@ def conform_table(spark: SparkSession, df: DataFrame, name: str,
     return conform(df, TABLES[name], blank_text)
 
 
-def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one stored table with its declared schema (see module doc)."""
+def stored_columns(spark: SparkSession, root: str, name: str, fmt: str = "parquet") -> list[str]:
+    """Names of the columns that a stored table has; a missing table has those declared."""
+    try:
+        return spark.read.option("header", True).format(fmt).load(table_path(root, name, fmt)).columns
+    except AnalysisException as err:
+        if _is_missing(err) or err.getCondition() == NO_FILES:
+            return TABLES[name].names
+        raise
+
+
+def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet",
+               multi_line: bool = False) -> DataFrame:
+    """Read one stored table with its declared schema (see module doc).
+
+    CSV files are split among tasks unless ``multi_line`` says that quoted cells
+    may hold line breaks; then one task reads each file.
+    """
     schema = TABLES[name]
     path = table_path(root, name, fmt)
     try:
         if fmt == "parquet":
+            required = REQUIRED_COLUMNS.get(name)
+            if required and not set(required) <= set(stored_columns(spark, root, name)):
+                return empty_table(spark, name)
             return spark.read.schema(schema).parquet(path)
         if fmt == "csv":
-            raw = (spark.read.option("header", True).option("multiLine", True)
+            raw = (spark.read.option("header", True).option("multiLine", multi_line)
                    .option("escape", '"').csv(path))
             return conform_table(spark, raw, name, blank_text=True)
         raise ValueError(f"unsupported format {fmt!r}")
@@ -88,8 +109,7 @@ def read_table(spark: SparkSession, root: str, name: str, fmt: str = "parquet")
 
 def _is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder, on whatever file system Spark reads it from."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = jvm_path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    jvm_path, files = file_system(spark, path)
     return files.exists(jvm_path) and files.getFileStatus(jvm_path).isDirectory()
 
 

@@ -17,19 +17,19 @@ wait, and return the result.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hisaab.functions import tag_ticker
 from hisaab.operators import budget as budget_ops
 from hisaab.operators import forms as form_ops
 from hisaab.operators import ledger as ledger_ops
 from hisaab.operators import portfolio as portfolio_ops
 from hisaab.operators import splits as split_ops
+from hisaab.plans.stored import save_form_rows
 from hisaab.session import fresh_dir
-from hisaab.sources import (append_new_rows, empty_table, read_stored, read_stream,
-                            read_table)
+from hisaab.sources import empty_table, latest_version, read_stored, read_stream, read_table
 from hisaab.streaming.changelog import current_values, start_changelog
 
 TOTAL_COLUMNS = ["income", "expenses", "savings", "net_balance"]
@@ -58,9 +58,11 @@ def _category_totals(spark, root, max_files):
 
 
 def _holdings(spark, root, max_files):
-    trades = portfolio_ops.portfolio_trades(
-        ledger_stream(spark, root, ["category", "details"], max_files))
-    return portfolio_ops.holdings(trades)
+    # Only rows with a trade need a place in the de-duplication state.
+    tagged = read_stream(spark, root, "ledger_entries", max_files).filter(
+        tag_ticker(F.col("details")).isNotNull())
+    return portfolio_ops.holdings(portfolio_ops.portfolio_trades(
+        ledger_ops.clean_ledger(tagged, ["category", "details"])))
 
 
 def _pending_debt(spark, root, max_files):
@@ -122,20 +124,21 @@ def run_live_pending_debt(spark: SparkSession, root: str, work: str | None = Non
 
 
 def start_form_stream_to_ledger(spark: SparkSession, root: str, work: str,
-                                trigger: dict | None = None,
-                                max_files: int | None = None) -> StreamingQuery:
+                                trigger: dict | None = None, max_files: int | None = None,
+                                ledger: str | None = None) -> StreamingQuery:
     """Append ledger rows for arriving transaction and sale forms.
 
-    Each micro-batch is appended to the ledger table (partitioned by ``fy``)
-    skipping rows already stored, so a batch replayed after a restart writes
-    nothing twice.
+    Each micro-batch is appended to the ledger table ``ledger`` (by default one in
+    ``work``) skipping rows already stored, so a batch replayed after a restart
+    writes nothing twice.
     """
     out, ckpt = _paths(work)
+    ledger = ledger or out
     forms = read_stream(spark, root, "form_submissions", max_files)
     rows = form_ops.append_transactions(forms).unionByName(portfolio_ops.record_sales(forms))
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        append_new_rows(batch.sparkSession, batch, out, ["seq", "id"], partition_by=["fy"])
+        save_form_rows(batch.sparkSession, batch, ledger, "fy")
 
     return (rows.writeStream.queryName("form_stream_to_ledger").foreachBatch(append)
             .option("checkpointLocation", ckpt).trigger(**(trigger or DEFAULT_TRIGGER)).start())
@@ -146,33 +149,7 @@ def run_form_stream_to_ledger(spark: SparkSession, root: str, work: str | None =
     work = work or fresh_dir(spark, "form_stream_to_ledger")
     start_form_stream_to_ledger(spark, root, work, ONCE).awaitTermination()
     schema = form_ops.append_transactions(empty_table(spark, "form_submissions")).schema
-    return read_stored(spark, _paths(work)[0], schema).select(*form_ops.LEDGER_ROW_COLUMNS)
-
-
-def _version_of(path: str) -> int | None:
-    for part in path.split("/"):
-        if part.startswith("version="):
-            return int(part[len("version="):])
-    return None
-
-
-def latest_matrix(spark: SparkSession, out: str, before: int | None = None) -> DataFrame | None:
-    """The newest stored matrix version (below ``before`` when given).
-
-    Versions are found from the listed file names, without reading data.
-    """
-    try:
-        files = spark.read.parquet(out).inputFiles()
-    except AnalysisException as err:
-        if err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise
-        return None
-    versions = {v for v in map(_version_of, files) if v is not None}
-    if before is not None:
-        versions = {v for v in versions if v < before}
-    if not versions:
-        return None
-    return spark.read.parquet(f"{out}/version={max(versions)}")
+    return read_stored(spark, f"{_paths(work)[0]}/forms", schema).select(*form_ops.LEDGER_ROW_COLUMNS)
 
 
 MATRIX_COLUMNS = ["owner_id", "seq", "type", "category", *budget_ops.FY_MONTHS, "is_new"]
@@ -196,8 +173,8 @@ def start_budget_edit_stream(spark: SparkSession, root: str, work: str,
     edits = budget_ops.latest_edits_wide(budget_ops.budget_edits(forms))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = latest_matrix(batch.sparkSession, out, before=batch_id)
-        base = start if current is None else current
+        current = latest_version(batch.sparkSession, out, before=batch_id)
+        base = start if current is None else batch.sparkSession.read.parquet(current)
         new = budget_ops.apply_budget_edits(base, batch)
         new.write.mode("overwrite").parquet(f"{out}/version={batch_id}")
 
@@ -208,8 +185,10 @@ def start_budget_edit_stream(spark: SparkSession, root: str, work: str,
 
 def read_budget_matrix(spark: SparkSession, root: str, work: str) -> DataFrame:
     """The current upserted matrix (the starting matrix before any edit)."""
-    final = latest_matrix(spark, _paths(work)[0])
-    if final is None:
+    newest = latest_version(spark, _paths(work)[0])
+    if newest is not None:
+        final = spark.read.parquet(newest)
+    else:
         final = (budget_ops.budget_matrix_typed(read_table(spark, root, "budget_matrix"))
                  .drop("notes").withColumn("is_new", F.lit(False)))
     return final.select(*MATRIX_COLUMNS)
