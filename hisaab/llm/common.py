@@ -51,8 +51,9 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, keys: list[str], count: st
 
     The keys with the most rows are joined by broadcast (``HEAVY_KEYS`` rows at
     most), the others by a shuffle, so that no key sends a large share of the
-    rows to one task.
+    rows to one task. Ties in the count go by key: both parts of the join choose
+    the heavy keys anew and must agree on them.
     """
-    heavy = F.broadcast(per_key.orderBy(F.desc(count)).limit(HEAVY_KEYS))
+    heavy = F.broadcast(per_key.orderBy(F.desc(count), *keys).limit(HEAVY_KEYS))
     return (rows.join(heavy, keys)
             .unionByName(rows.join(heavy.select(*keys), keys, "left_anti").join(per_key, keys)))
