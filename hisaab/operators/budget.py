@@ -130,6 +130,11 @@ def apply_budget_edits(matrix: DataFrame, wide: DataFrame) -> DataFrame:
     return updated.unionByName(added)
 
 
+def edited_rows(matrix: DataFrame, wide: DataFrame) -> DataFrame:
+    """The rows that ``apply_budget_edits`` gives for the keys in ``wide`` alone."""
+    return apply_budget_edits(matrix.join(wide, _key_match(matrix, wide), "left_semi"), wide)
+
+
 def budget_upsert(typed: DataFrame, forms: DataFrame) -> DataFrame:
     """Apply every valid budget-form edit in ``forms`` to the typed matrix."""
     return apply_budget_edits(typed, latest_edits_wide(budget_edits(forms)))

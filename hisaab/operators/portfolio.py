@@ -138,48 +138,37 @@ def portfolio_value_history(trades: DataFrame, calendar: DataFrame, start: str,
     """Daily market value of every household's holdings.
 
     Per (owner, ticker) the held quantity is a running sum of daily quantity
-    changes, cut into constant segments between trade dates. Segments are
-    first matched to the span of their quote symbol's price calendar (one row
-    per symbol, so unpriced tickers never expand), then expanded to their
-    priced days within ``[start, as_of]`` and priced by an equi-join with the
-    calendar on (quote symbol, day). Values are summed per (owner, day) and
-    rounded once. A day spine per household (from the later of ``start`` and
-    its first trade) keeps days without priced holdings at 0.
+    changes, cut into constant segments between trade dates. Each segment is
+    joined to the closes of its quote symbol, one array per symbol, and only
+    then expanded to its days within ``[start, as_of]``, which are summed per
+    (owner, day) before any shuffle and rounded once. Segments without a price
+    or a holding count as 0 and keep their days, so every household has all days
+    from its first trade on.
+
+    ``calendar`` has every day of a symbol from its first to its last.
     """
     start_d, as_of_d = F.to_date(F.lit(start)), F.to_date(F.lit(as_of))
     changes = (trades.groupBy("owner_id", "ticker", "txn_date")
                .agg(F.sum("qty").alias("_delta")))
     per_pair = Window.partitionBy("owner_id", "ticker").orderBy("txn_date")
+    held = F.sum("_delta").over(per_pair.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    until = F.date_sub(F.lead("txn_date").over(per_pair), 1)
     segments = (changes
-                .withColumn("_held", F.sum("_delta").over(
-                    per_pair.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-                .withColumn("_until", F.date_sub(F.lead("txn_date").over(per_pair), 1))
-                .filter(F.col("_held") != 0)
-                .withColumn("quote_symbol", quote_symbol(F.col("ticker"))))
-    spans = calendar.groupBy(F.col("symbol").alias("quote_symbol")).agg(
-        F.min("price_date").alias("_priced_from"), F.max("price_date").alias("_priced_to"))
-    priced_segments = (segments.join(spans, "quote_symbol")
-                       .withColumn("_from", F.greatest("txn_date", "_priced_from", start_d))
-                       .withColumn("_to", F.least(F.coalesce("_until", as_of_d), "_priced_to",
-                                                  as_of_d))
-                       .filter(F.col("_from") <= F.col("_to")))
-    days = spread(priced_segments).select(
-        "owner_id", "quote_symbol", "_held",
-        F.explode(F.sequence("_from", "_to")).alias("price_date"))
-    priced = (days.join(calendar.select(F.col("symbol").alias("quote_symbol"), "price_date",
-                                        "close"), ["quote_symbol", "price_date"])
-              .groupBy("owner_id", "price_date")
-              .agg(F.sum(F.col("_held").cast("decimal(20,6)")
-                         * F.coalesce(F.col("close"), F.lit(0)).cast("decimal(17,4)"))
-                   .alias("_value"),
-                   F.count(F.lit(1)).alias("priced_tickers")))
-    first_trade = trades.groupBy("owner_id").agg(F.min("txn_date").alias("_first"))
-    spine = (spread(first_trade)
-             .withColumn("_from", F.greatest(F.col("_first"), start_d))
-             .filter(F.col("_from") <= as_of_d)
-             .select("owner_id", F.explode(F.sequence("_from", as_of_d)).alias("price_date")))
-    return (spine.join(priced, ["owner_id", "price_date"], "left")
-            .select("owner_id", "price_date",
-                    F.coalesce(F.col("_value"), F.lit(0)).cast("decimal(28,2)").alias("value"),
-                    F.coalesce(F.col("priced_tickers"), F.lit(0)).cast("bigint")
-                    .alias("priced_tickers")))
+                .select("owner_id", quote_symbol(F.col("ticker")).alias("quote_symbol"),
+                        held.cast("decimal(20,6)").alias("_held"),
+                        F.greatest("txn_date", start_d).alias("_from"),
+                        F.least(until, as_of_d).alias("_to"))
+                .filter(F.col("_from") <= F.col("_to")))
+    closes = (calendar.groupBy(F.col("symbol").alias("quote_symbol"))
+              .agg(F.min("price_date").alias("_priced_from"),
+                   F.array_sort(F.collect_list(F.struct("price_date", "close"))).alias("_days"))
+              .select("quote_symbol", "_priced_from", F.col("_days.close").alias("_closes")))
+    days = (spread(segments).join(closes, "quote_symbol", "left")
+            .select("owner_id", "_held", "_priced_from", "_closes",
+                    F.explode(F.sequence("_from", "_to")).alias("price_date")))
+    at = F.date_diff("price_date", "_priced_from")
+    priced = (F.col("_held") != 0) & (at >= 0) & (at < F.size("_closes"))
+    value = F.col("_held") * F.get("_closes", at).cast("decimal(17,4)")
+    return (days.groupBy("owner_id", "price_date")
+            .agg(F.coalesce(F.sum(F.when(priced, value)), F.lit(0)).cast("decimal(28,2)").alias("value"),
+                 F.count_if(priced).alias("priced_tickers")))

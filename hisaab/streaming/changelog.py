@@ -1,9 +1,11 @@
-"""Idempotent sinks for streaming results.
+"""Tables kept current by streams, merged by key when they are read.
 
-An update-mode aggregate emits, per micro-batch, the new value of every key
-it changed. ``changelog_sink`` stores each batch in its own ``batch_id=N``
-folder, overwriting that folder on a replay, so a restart never duplicates a
-batch. ``current_values`` reads the latest value per key.
+Each micro-batch stores just the rows it changed, in a folder of its own that a
+replay writes anew, so a restart never duplicates a batch. A reader takes the latest
+row of each key. After every ``MERGE_EVERY`` batches the rows are merged into a new
+version of the table, and readers go on from there: what they read stays in
+proportion to the table, however long the stream has run. Older versions and
+batches are no longer read.
 """
 
 from __future__ import annotations
@@ -12,33 +14,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from hisaab.sources import latest_version, read_if_exists
+
 BATCH_COL = "batch_id"
+MERGE_EVERY = 20
+
 
+def merged_path(table: str) -> str:
+    """Folder of the merged versions; version N holds all before batch N * ``MERGE_EVERY``."""
+    return f"{table}/merged"
 
-def changelog_sink(out_path: str):
-    """foreachBatch function writing each micro-batch to its own folder."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/{BATCH_COL}={batch_id}")
-    return write
 
+def store_batch(rows: DataFrame, batch_id: int, table: str, keys: list[str],
+                values: list[str]) -> None:
+    """Store the rows that micro-batch ``batch_id`` changed, merging first when due."""
+    spark, number = rows.sparkSession, batch_id // MERGE_EVERY
+    version = f"{merged_path(table)}/version={number}"
+    if number and latest_version(spark, merged_path(table)) != version:
+        current_values(spark, table, keys, values).write.mode("overwrite").parquet(version)
+    rows.write.mode("overwrite").parquet(f"{table}/since={number}/{BATCH_COL}={batch_id}")
 
-def start_changelog(updates: DataFrame, out_path: str, checkpoint: str, name: str,
-                    trigger: dict) -> StreamingQuery:
-    """Start an update-mode streaming aggregate writing into a changelog folder.
+
+def start_changelog(updates: DataFrame, table: str, checkpoint: str, name: str,
+                    trigger: dict, keys: list[str], values: list[str]) -> StreamingQuery:
+    """Start an update-mode streaming aggregate that keeps ``table`` current.
 
     ``trigger`` holds ``DataStreamWriter.trigger`` arguments, e.g.
     ``{"processingTime": "1 minute"}`` or ``{"availableNow": True}``.
     """
-    return (updates.writeStream.queryName(name).outputMode("update")
-            .foreachBatch(changelog_sink(out_path))
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger).start())
+    def store(batch: DataFrame, batch_id: int) -> None:
+        store_batch(batch, batch_id, table, keys, values)
+
+    return (updates.writeStream.queryName(name).outputMode("update").foreachBatch(store)
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
 
 
-def current_values(spark: SparkSession, out_path: str, keys: list[str],
-                   values: list[str]) -> DataFrame:
-    """Latest value per key across the changelog (a partial ``max_by`` aggregate)."""
-    log = spark.read.parquet(out_path)
+def current_values(spark: SparkSession, table: str, keys: list[str], values: list[str],
+                   before: int | None = None) -> DataFrame:
+    """Latest row of each key (a partial ``max_by`` aggregate), of the batches below
+    ``before`` when given."""
+    version = latest_version(spark, merged_path(table))
+    number = 0 if version is None else int(version.rpartition("=")[2])
+    rows = read_if_exists(spark, f"{table}/since={number}")
+    if rows is not None and before is not None:
+        rows = rows.filter(F.col(BATCH_COL) < before)
+    if version is not None:
+        merged = spark.read.parquet(version).withColumn(BATCH_COL, F.lit(-1))
+        rows = merged if rows is None else merged.unionByName(rows)
+    if rows is None:
+        raise FileNotFoundError(f"no batch is stored in {table!r} yet")
     latest = F.max_by(F.struct(*values), F.col(BATCH_COL))
-    return (log.groupBy(*keys).agg(latest.alias("_v"))
+    return (rows.groupBy(*keys).agg(latest.alias("_v"))
             .select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values]))

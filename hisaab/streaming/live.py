@@ -30,7 +30,7 @@ from hisaab.operators import splits as split_ops
 from hisaab.plans.stored import save_form_rows
 from hisaab.session import fresh_dir
 from hisaab.sources import empty_table, latest_version, read_stored, read_stream, read_table
-from hisaab.streaming.changelog import current_values, start_changelog
+from hisaab.streaming.changelog import current_values, merged_path, start_changelog, store_batch
 
 TOTAL_COLUMNS = ["income", "expenses", "savings", "net_balance"]
 DEFAULT_TRIGGER = {"processingTime": "1 minute"}
@@ -85,10 +85,10 @@ AGGREGATES = {
 def start_aggregate(spark: SparkSession, root: str, job: str, work: str,
                     trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
     """Start one of the aggregating jobs (see ``AGGREGATES``) into ``work``."""
-    _, _, build = AGGREGATES[job]
+    keys, values, build = AGGREGATES[job]
     out, ckpt = _paths(work)
     return start_changelog(build(spark, root, max_files), out, ckpt, job,
-                           trigger or DEFAULT_TRIGGER)
+                           trigger or DEFAULT_TRIGGER, keys, values)
 
 
 def read_aggregate(spark: SparkSession, job: str, work: str) -> DataFrame:
@@ -152,7 +152,13 @@ def run_form_stream_to_ledger(spark: SparkSession, root: str, work: str | None =
     return read_stored(spark, f"{_paths(work)[0]}/forms", schema).select(*form_ops.LEDGER_ROW_COLUMNS)
 
 
-MATRIX_COLUMNS = ["owner_id", "seq", "type", "category", *budget_ops.FY_MONTHS, "is_new"]
+MATRIX_KEYS = ["owner_id", "seq", "type", "category"]
+MATRIX_VALUES = [*budget_ops.FY_MONTHS, "is_new"]
+
+
+def _starting_matrix(spark: SparkSession, root: str) -> DataFrame:
+    return (budget_ops.budget_matrix_typed(read_table(spark, root, "budget_matrix"))
+            .select(*MATRIX_KEYS, *budget_ops.FY_MONTHS, F.lit(False).alias("is_new")))
 
 
 def start_budget_edit_stream(spark: SparkSession, root: str, work: str,
@@ -162,21 +168,26 @@ def start_budget_edit_stream(spark: SparkSession, root: str, work: str,
 
     A streaming aggregate keeps, per budget key, the latest edit of each month
     (greatest ``seq``) in its state; each micro-batch emits the keys it
-    changed with their full set of edits, which are upserted into the newest
-    matrix version and stored as version ``batch_id``. A replayed batch
-    rewrites the same version from the same predecessor, so edits are never
-    lost or applied twice, whatever the batching.
+    changed with their full set of edits, which are merged into the rows of
+    those keys. Only these rows are written. A replayed batch writes the same
+    rows again, so edits are never lost or applied twice, whatever the batching.
     """
     out, ckpt = _paths(work)
-    start = budget_ops.budget_matrix_typed(read_table(spark, root, "budget_matrix")).drop("notes")
     forms = read_stream(spark, root, "form_submissions", max_files)
     edits = budget_ops.latest_edits_wide(budget_ops.budget_edits(forms))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = latest_version(batch.sparkSession, out, before=batch_id)
-        base = start if current is None else batch.sparkSession.read.parquet(current)
-        new = budget_ops.apply_budget_edits(base, batch)
-        new.write.mode("overwrite").parquet(f"{out}/version={batch_id}")
+        session = batch.sparkSession
+        if latest_version(session, merged_path(out)) is None:
+            _starting_matrix(session, root).write.mode("overwrite").parquet(
+                f"{merged_path(out)}/version=0")
+        batch = batch.persist()
+        try:
+            matrix = current_values(session, out, MATRIX_KEYS, MATRIX_VALUES, before=batch_id)
+            store_batch(budget_ops.edited_rows(matrix, batch), batch_id, out, MATRIX_KEYS,
+                        MATRIX_VALUES)
+        finally:
+            batch.unpersist()
 
     return (edits.writeStream.queryName("budget_edit_stream").outputMode("update")
             .foreachBatch(upsert).option("checkpointLocation", ckpt)
@@ -185,13 +196,10 @@ def start_budget_edit_stream(spark: SparkSession, root: str, work: str,
 
 def read_budget_matrix(spark: SparkSession, root: str, work: str) -> DataFrame:
     """The current upserted matrix (the starting matrix before any edit)."""
-    newest = latest_version(spark, _paths(work)[0])
-    if newest is not None:
-        final = spark.read.parquet(newest)
-    else:
-        final = (budget_ops.budget_matrix_typed(read_table(spark, root, "budget_matrix"))
-                 .drop("notes").withColumn("is_new", F.lit(False)))
-    return final.select(*MATRIX_COLUMNS)
+    out, _ = _paths(work)
+    if latest_version(spark, merged_path(out)) is None:
+        return _starting_matrix(spark, root)
+    return current_values(spark, out, MATRIX_KEYS, MATRIX_VALUES)
 
 
 def run_budget_edit_stream(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

@@ -7,7 +7,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from hisaab.plans import budget, ledger, portfolio, registers, splits
+from hisaab.sources import append_new_rows
 from hisaab.streaming import live
+from hisaab.streaming.changelog import MERGE_EVERY, current_values, store_batch
 from tests.compare import assert_same_rows, rows_of_spark
 
 
@@ -109,16 +111,12 @@ def test_small_micro_batches_match_one_batch(spark, landing, tmp_path):
 
 def test_replayed_micro_batch_writes_nothing_twice(spark, tmp_path):
     """A batch replayed after a failure (same batch id) leaves the same result."""
-    from hisaab.sources import append_new_rows
-    from hisaab.streaming.changelog import changelog_sink, current_values
-
     out = str(tmp_path / "changelog")
-    write = changelog_sink(out)
     first = spark.createDataFrame([(1, 10), (2, 20)], "k long, v long")
     second = spark.createDataFrame([(1, 15)], "k long, v long")
-    write(first, 0)
-    write(second, 1)
-    write(second, 1)                                  # replay of batch 1
+    store_batch(first, 0, out, ["k"], ["v"])
+    store_batch(second, 1, out, ["k"], ["v"])
+    store_batch(second, 1, out, ["k"], ["v"])         # replay of batch 1
     assert sorted(tuple(r) for r in current_values(spark, out, ["k"], ["v"]).collect()) == \
         [(1, 15), (2, 20)]
 
@@ -128,3 +126,18 @@ def test_replayed_micro_batch_writes_nothing_twice(spark, tmp_path):
     assert append_new_rows(spark, rows, table, ["seq", "id"], partition_by=["fy"]) == 2
     assert append_new_rows(spark, rows, table, ["seq", "id"], partition_by=["fy"]) == 0
     assert spark.read.parquet(table).count() == 2
+
+
+def test_long_running_table_reads_a_bounded_number_of_files(spark, tmp_path):
+    out, expected, most = str(tmp_path / "changelog"), {}, 0
+    for batch in range(2 * MERGE_EVERY + 3):
+        rows = {batch % 7: batch, None: -batch}
+        expected |= rows
+        for _ in range(2 if batch % MERGE_EVERY < 2 else 1):     # some batches are replayed
+            store_batch(spark.createDataFrame(list(rows.items()), "k long, v long").coalesce(1),
+                        batch, out, ["k"], ["v"])
+        if batch % 10 < 3:
+            current = current_values(spark, out, ["k"], ["v"])
+            assert {r.k: r.v for r in current.collect()} == expected
+            most = max(most, len(current.inputFiles()))
+    assert most <= MERGE_EVERY + 1
