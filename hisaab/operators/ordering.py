@@ -45,15 +45,16 @@ def global_positions(df: DataFrame, order: list[Column | str], name: str = "posi
             .drop("_part", "_index", "_offset"))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Deal a small input round-robin into ``spark.sql.shuffle.partitions``
-    parts before it is expanded (``explode`` of day ranges).
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Deal a small input round-robin, or by ``keys``, into
+    ``spark.sql.shuffle.partitions`` parts before it is expanded (``explode`` of day
+    ranges).
 
     Adaptive execution sizes partitions by their input, so a few thousand
     aggregated rows would land in one task, which would then expand them into
     millions of rows alone (and keep that single partition through later
-    operators keyed the same way). A round-robin exchange with an explicit
-    count is neither coalesced nor satisfied by the input's partitioning.
+    operators keyed the same way). An exchange with an explicit count is
+    not coalesced.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return df.repartition(n)
+    return df.repartition(n, *keys)

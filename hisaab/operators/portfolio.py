@@ -145,6 +145,9 @@ def portfolio_value_history(trades: DataFrame, calendar: DataFrame, start: str,
     or a holding count as 0 and keep their days, so every household has all days
     from its first trade on.
 
+    Expansion happens by household, so its days are summed where they arise. That is
+    one row per held ticker and day at most, however often the household trades.
+
     ``calendar`` has every day of a symbol from its first to its last.
     """
     start_d, as_of_d = F.to_date(F.lit(start)), F.to_date(F.lit(as_of))
@@ -163,7 +166,7 @@ def portfolio_value_history(trades: DataFrame, calendar: DataFrame, start: str,
               .agg(F.min("price_date").alias("_priced_from"),
                    F.array_sort(F.collect_list(F.struct("price_date", "close"))).alias("_days"))
               .select("quote_symbol", "_priced_from", F.col("_days.close").alias("_closes")))
-    days = (spread(segments).join(closes, "quote_symbol", "left")
+    days = (spread(segments, "owner_id").join(closes, "quote_symbol", "left")
             .select("owner_id", "_held", "_priced_from", "_closes",
                     F.explode(F.sequence("_from", "_to")).alias("price_date")))
     at = F.date_diff("price_date", "_priced_from")
