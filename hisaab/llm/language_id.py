@@ -40,7 +40,7 @@ PROBES = 2
 USES = 0.5
 # Characters handled at once, which bounds a task's memory; longer texts are cut
 # for counting only.
-CHUNK = 1 << 20
+CHUNK = 1 << 17
 _SPACE = 32
 
 
@@ -53,7 +53,7 @@ def _letters() -> np.ndarray:
 def _chunks(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Characters of several texts, each led by a space, and the row of each
     character. Texts over ``CHUNK`` are cut where the next piece repeats the last
-    characters, so that no n-gram is lost or counted twice."""
+    characters, so that no n-gram is lost; the three shortest at a cut count twice."""
     parts, rows, size = [], [], 0
     for row, text in enumerate(texts):
         text = " " + (text or "").lower()

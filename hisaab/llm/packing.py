@@ -22,7 +22,7 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
-from functools import cache
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -88,7 +88,8 @@ class Tokenizer:
         return b"".join(out)
 
 
-@cache
+# Python processes outlive a job, so only the last job's tokenizer is kept.
+@lru_cache(maxsize=1)
 def _tokenizer(vocabulary) -> Tokenizer:
     return Tokenizer(vocabulary.value)
 
