@@ -5,6 +5,9 @@ its words, and a document is toxic unless all its sentences are clean:
 ``1 - product(1 - score)``, a noisy-or. Training this against document labels
 teaches the sentence scores, which then point out the offending sentence.
 
+A document's own score is that of its worst sentence. The noisy-or would add up the
+small doubts about clean sentences until every long enough document is toxic.
+
 The features are words and beginnings of words: those whose presence tells most
 about the labels. All this is learnt from about ``SAMPLE_DOCS`` documents of either
 label; their labels are drawn first, so that no other text has to move.
@@ -17,7 +20,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from math import exp, expm1, log1p
+from math import exp, inf
 
 import numpy as np
 import pyarrow as pa
@@ -80,32 +83,31 @@ class SentenceModel:
         return SentenceModel, (self.weights,)
 
     def score(self, text: str | None) -> tuple[float, str | None]:
-        """A document's score, and its worst sentence if that is likelier toxic
-        than not."""
-        clean, worst, most = 0.0, None, 0.0
+        """The score of a document's worst sentence, and that sentence if it is
+        likelier toxic than not."""
+        worst, most = None, -inf
         for sentence, words in _sentences(text):
             logit = BIAS + sum(map(self._words.__getitem__, words))
-            clean -= log1p(exp(logit)) if logit < 30 else logit
             if logit > most:
                 worst, most = sentence, logit
-        return -expm1(clean), worst
+        chance = exp(min(0.0, most)) / (1 + exp(-abs(most)))
+        return chance, worst if chance >= 0.5 else None
 
 
-def _fit(docs: np.ndarray, sentences: np.ndarray, features: np.ndarray, plain: np.ndarray,
-         labels: np.ndarray, size: int) -> np.ndarray:
+def _fit(docs: np.ndarray, sentences: np.ndarray, features: np.ndarray, labels: np.ndarray,
+         size: int) -> np.ndarray:
     """Weights of the noisy-or by gradient descent (Adam).
 
     ``sentences[i]`` has the feature ``features[i]``; ``docs`` says whose each sentence
-    is; ``plain`` counts each document's sentences without a known feature. Both
-    labels weigh the same.
+    is. Sentences without a known feature are left out, as they tell nothing but a
+    document's length. Both labels weigh the same.
     """
     params = np.zeros(size)
     mean, square = np.zeros_like(params), np.zeros_like(params)
     share = np.where(labels == 1, 0.5 / max(1, labels.sum()), 0.5 / max(1, (1 - labels).sum()))
     for step in range(1, ROUNDS + 1):
         logits = BIAS + np.bincount(sentences, params[features], len(docs))
-        clean = -(np.bincount(docs, np.logaddexp(0, logits), len(labels))
-                  + plain * np.logaddexp(0, BIAS))
+        clean = -np.bincount(docs, np.logaddexp(0, logits), len(labels))
         # d loss / d log P(clean): 1 for clean ones, -P(clean) / P(toxic) for toxic ones.
         slope = share * np.where(labels == 1, -np.exp(clean) / np.maximum(1e-9, -np.expm1(clean)), 1)
         chance = 1 / (1 + np.exp(-logits))
@@ -155,25 +157,21 @@ def train(docs: DataFrame) -> SentenceModel:
 
     def known_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, plain = [], []
+            found = []
             for text in batch.column(0).to_pylist():
                 known = [[places[f] for w in words for f in _features(w) if f in places]
                          for _, words in _sentences(text)]
                 found.append([k for k in known if k])
-                plain.append(sum(not k for k in known))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(1), pa.array(found, pa.list_(pa.list_(pa.int32()))),
-                 pa.array(plain, pa.int64())], ["toxic", "found", "plain"])
+                [batch.column(1), pa.array(found, pa.list_(pa.list_(pa.int32())))], ["toxic", "found"])
 
-    sample = labelled.mapInArrow(
-        known_features, "toxic int, found array<array<int>>, plain long").collect()
+    sample = labelled.mapInArrow(known_features, "toxic int, found array<array<int>>").collect()
     sentences = [(d, s) for d, row in enumerate(sample) for s in row["found"]]
     weights = _fit(
         np.array([d for d, _ in sentences], np.int64),
         np.repeat(np.arange(len(sentences)), [len(s) for _, s in sentences]),
         np.array([w for _, s in sentences for w in s], np.int64),
-        np.array([r["plain"] for r in sample], np.float64), np.array([r["toxic"] for r in sample]),
-        len(places))
+        np.array([r["toxic"] for r in sample]), len(places))
     return SentenceModel({w: float(weights[i]) for w, i in places.items()})
 
 

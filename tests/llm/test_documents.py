@@ -183,6 +183,16 @@ def test_toxicity(spark):
     score, worst = model.score("All is well. Such a nasty day. Good night.")
     assert score > 0.5 and worst == "Such a nasty day."
     assert model.score("All is well. Good night.")[0] < 0.5 and model.score(None)[0] == 0
+    assert model.score("All is well. " * 10_000)[0] < 0.5
+
+
+def test_long_clean_documents_are_not_toxic():
+    model = toxicity.SentenceModel({"odd ": 2.0, "nasty ": 9.0})
+    for clean in ("All is well. ", "An odd day. "):
+        score, worst = model.score(clean * 10_000)
+        assert score < 0.5 and worst is None
+        score, worst = model.score(clean * 10_000 + "A nasty day.")
+        assert score > 0.5 and worst == "A nasty day."
 
 
 @pytest.mark.parametrize("operator", [
