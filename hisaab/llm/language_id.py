@@ -201,12 +201,13 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 
 def keep_known_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
-    """``docs`` without those whose language can't be told."""
+    """``docs`` without those in no language: null texts and those without a letter.
+    A model that had nothing to learn from keeps the others too."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("boolean")
     def known(texts: pd.Series) -> pd.Series:
-        return pd.Series([x != UNDETERMINED for x in shared.value.predict(texts.tolist())[0]])
+        return pd.Series(shared.value.counts(texts.tolist())[0] > 0)
 
     return docs.where(known("text"))
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
+import corpus_pipeline
 from hisaab.llm import (exact_dedup, language_id, line_dedup, mixing, packing, passage_dedup, sharding,
                         simhash, toxicity)
 
@@ -175,6 +176,13 @@ def test_languages(spark):
     assert model.predict(["the dog", "LE CHIEN", None, "12 .", ""])[0] == ["en", "fr", "und", "und", "und"]
 
 
+def test_unlabelled_documents_keep_their_place(spark):
+    docs = spark.createDataFrame([(1, "the dog", None), (2, "12 .", None), (3, None, None), (4, "é", None)],
+                                 "doc_id long, text string, lang string")
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4]
+
+
 def test_toxicity(spark):
     # Made-up labels: documents that hold the word "nasty" are toxic.
     rows = [(f"plain words here {i % 5}. " * 3 + (f"{i} nasty {i * i}. " if i % 3 == 0 else ""), int(i % 3 == 0))
