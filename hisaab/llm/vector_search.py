@@ -15,6 +15,9 @@ all give each query a first threshold before the others are read.
 Components are turned into floor(scale * x). Vectors that are null or hold a null,
 infinite or undefined component take no part. Shorter vectors count as ending in
 zeros. A score outside the range of a long becomes the nearest long.
+
+A repeated id counts once: as a query with the greatest of its vectors (by the first
+component that differs), as a neighbour with its best score.
 """
 
 from __future__ import annotations
@@ -56,14 +59,17 @@ def products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
 
 
 class _Best:
-    """The best scores of one query: (score, vec_id), ties to the smaller id."""
+    """The best scores of one query: (score, vec_id), ties to the smaller id, each id once."""
 
     def __init__(self, threshold: float):
         self.threshold, self.ids, self.scores = threshold, np.empty(0, np.int64), np.empty(0, np.int64)
 
     def add(self, ids: np.ndarray, scores: np.ndarray, size: int) -> None:
         ids, scores = np.append(self.ids, ids), np.append(self.scores, scores)
-        order = np.lexsort((ids, ~scores))[:size]
+        order = np.lexsort((ids, ~scores))
+        if len(set(ids[order[:size]].tolist())) < min(size, len(order)):
+            order = order[np.sort(np.unique(ids[order], return_index=True)[1])]
+        order = order[:size]
         self.ids, self.scores = ids[order], scores[order]
         if len(order) == size:
             self.threshold = max(self.threshold, float(self.scores[-1]))
@@ -131,12 +137,13 @@ def top_products(vectors: DataFrame, is_query: Column, size: int = BEST, scale:
         "vector", F.lit(0.0), lambda total, x: total + x * x)))
     rows = stored(rows.repartitionByRange(F.desc("length"), "vec_id")
                   .sortWithinPartitions(F.desc("length"), "vec_id"))
-    longest = [(r["vec_id"], r["vector"]) for r in
-               rows.orderBy(F.desc("length"), "vec_id").limit(BUCKET).collect()]
+    longest = list({r["vec_id"]: r["vector"] for r in
+                    rows.orderBy(F.desc("length"), "vec_id").limit(BUCKET).collect()}.items())
     found, after = None, None
     while True:
         more = rows.where("query" if after is None else F.col("query") & (F.col("vec_id") > after))
-        block = more.orderBy("vec_id").select("vec_id", "vector").limit(QUERY_BLOCK).collect()
+        block = more.groupBy("vec_id").agg(F.max("vector").alias("vector")).orderBy("vec_id").limit(
+            QUERY_BLOCK).collect()
         if found is not None and not block:
             return found
         part = _top_of_block(rows, block, longest, size)
@@ -159,6 +166,8 @@ def _top_of_block(rows: DataFrame, block: list, longest: list, size: int) -> Dat
     shared = rows.sparkSession.sparkContext.broadcast((ids, queries, thresholds))
     best = rows.select("vec_id", "vector", "length").mapInArrow(
         _search(shared, size), "query_id long, vec_id long, score long")
+    # Copies of an id may have been found by different tasks.
+    best = best.repartition("query_id").groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= size).select(
         "query_id", "rank", "vec_id", "score")

@@ -22,5 +22,14 @@ def test_top_products(spark):
         assert sorted(found) == [(n + 1, i, -s) for n, (s, i) in enumerate(best)]
 
 
+def test_repeated_ids_count_once(spark):
+    rows = [(i, [float(i % 17), float(i % 5)]) for i in range(40)]
+    top = lambda rows: sorted(top_products(spark.createDataFrame(rows, "vec_id long, embedding array<double>"),
+                                           F.col("vec_id") % 20 == 0, size=10).collect())
+    assert top(rows + rows + rows[16:17] * 20) == top(rows)
+    # Other vectors of an id: the greatest one searches, the best one is found.
+    assert top(rows + [(20, [0.0, 9.0]), (7, [0.5, 0.5])]) == top(rows)
+
+
 def test_no_vectors(spark):
     assert top_products(spark.createDataFrame([], "vec_id long, embedding array<float>"), F.lit(True)).count() == 0
