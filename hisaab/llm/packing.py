@@ -19,10 +19,12 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -38,6 +40,7 @@ CACHED_WORDS = 400_000
 # Pieces of one length are ranked in so many groups, so that no length is one task.
 RANK_GROUPS = 64
 _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_SPACES = re.compile(r"\s*")
 
 
 def _byte_letters() -> dict[str, int]:
@@ -47,28 +50,53 @@ def _byte_letters() -> dict[str, int]:
     return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+class Vocabulary(NamedTuple):
+    """``added``: tokens that are looked for in the text before all others, each with
+    its ``content``, ``id`` and how it treats its surroundings."""
+
+    tokens: dict[str, int]
+    added: list[dict]
+
+
 class Tokenizer:
     """Token ids of a byte-level BPE vocabulary file (JSON), as bytes of unsigned
     32-bit integers.
 
-    Texts are cut before single spaces, where no token continues, and the ids of
-    each such word are kept for the next time.
+    Texts are cut at added tokens, and then before single spaces, where no token
+    continues. The ids of each such word are kept for the next time.
     """
 
-    def __init__(self, vocabulary: dict[str, int]):
+    def __init__(self, vocabulary: Vocabulary):
         import tiktoken
 
         letters = _byte_letters()
-        ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.items()
+        ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.tokens.items()
                  if all(c in letters for c in token)}
         self.encoding = tiktoken.Encoding("vocabulary", pat_str=_PATTERN, mergeable_ranks=ranks,
                                           special_tokens={})
         self.words: dict[str, bytes] = {}
+        self.added = {t["content"]: t for t in vocabulary.added}
+        # Of those that begin at one place, the longest counts.
+        self.any_added = re.compile("|".join(
+            rf"(?<!\w){re.escape(c)}(?!\w)" if self.added[c].get("single_word") else re.escape(c)
+            for c in sorted(self.added, key=len, reverse=True)))
 
     def _encode(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), "<u4").tobytes()
 
     def ids(self, text: str) -> bytes:
+        if not any(content in text for content in self.added):
+            return self._ids_between(text)
+        out, at = [], 0
+        for match in self.any_added.finditer(text):
+            token, before = self.added[match[0]], text[at:match.start()]
+            out.append(self._ids_between(before.rstrip() if token.get("lstrip") else before))
+            out.append(np.array([token["id"]], "<u4").tobytes())
+            at = _SPACES.match(text, match.end()).end() if token.get("rstrip") else match.end()
+        return b"".join(out) + self._ids_between(text[at:])
+
+    def _ids_between(self, text: str) -> bytes:
+        """Ids of a text without added tokens."""
         first, *rest = text.split(" ")
         if first[-1:].isspace():
             return self._encode(text)
@@ -94,9 +122,10 @@ def _tokenizer(vocabulary) -> Tokenizer:
     return Tokenizer(vocabulary.value)
 
 
-def read_vocabulary(path: str) -> dict[str, int]:
+def read_vocabulary(path: str) -> Vocabulary:
     with open(path, encoding="utf-8") as file:
-        return json.load(file)["model"]["vocab"]
+        content = json.load(file)
+    return Vocabulary(content["model"]["vocab"], content.get("added_tokens") or [])
 
 
 def cut_lengths(tokens: int, most: int) -> list[int]:
@@ -104,7 +133,7 @@ def cut_lengths(tokens: int, most: int) -> list[int]:
     return [tokens % most] * bool(tokens % most) + [most] * (tokens // most)
 
 
-def tokenized_pieces(docs: DataFrame, vocabulary: dict[str, int], most: int = SEQUENCE_TOKENS,
+def tokenized_pieces(docs: DataFrame, vocabulary: Vocabulary, most: int = SEQUENCE_TOKENS,
                      end_token: int = END_TOKEN, with_ids: bool = False) -> DataFrame:
     """(doc_id, text) to doc_id, piece, start, length, ids_crc32 and, if asked for,
     the ids themselves."""

@@ -27,7 +27,9 @@ def made_up_texts():
     lines = [text(12) for _ in range(4)]
     return [None, "", " \t\n", "...", "Ab C", "aB c", "É", "é", shared, text(5) + "\n" + shared + "\n" + text(8),
             long, long.upper(), " ".join(near), "\n".join(lines), "x\n" + "\n".join(lines[1:]),
-            *(text(rng.randint(1, 90)) for _ in range(25)), "b" * 300, "b" * 300]
+            *(text(rng.randint(1, 90)) for _ in range(25)), "b" * 300, "b" * 300,
+            # Made up for the test: a text that holds the vocabulary's added token.
+            "one.<|endoftext|>Start <|endoftext|> again<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")
@@ -160,6 +162,22 @@ def test_words_are_tokenized_as_in_the_whole_text(text):
     assert tokenizer.ids(text) == np.array(tokenizer.encoding.encode_ordinary(text), "<u4").tobytes()
 
 
+def test_added_tokens_treat_their_surroundings_as_declared():
+    import tokenizers
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encoder, vocabulary = tokenizers.Tokenizer.from_file(path), packing.read_vocabulary(path)
+    # Made-up tokens.
+    added = [{"content": "<l>", "lstrip": True}, {"content": "<r>", "rstrip": True},
+             {"content": "word", "single_word": True}, {"content": "<l>>"}]
+    encoder.add_special_tokens([tokenizers.AddedToken(**t) for t in added])
+    tokenizer = packing.Tokenizer(packing.Vocabulary(
+        vocabulary.tokens, [t | {"id": encoder.token_to_id(t["content"])} for t in added]))
+    for text in ("a  <l>  b", "a  <r>  b", "a word, words", "a <l>> b", "<r> \n <l> <r>", "sword"):
+        ids = encoder.encode(text, add_special_tokens=False).ids
+        assert tokenizer.ids(text) == np.array(ids, "<u4").tobytes()
+
+
 def test_mixing(docs, texts):
     rows = mixing.mix(docs).collect()
     sizes = {i: len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for i, t in texts.items()}
