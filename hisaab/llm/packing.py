@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hisaab.llm.common import id_and_text, read_documents, stored
+from hisaab.llm.common import byte_letters, id_and_text, read_documents, stored
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
@@ -43,13 +43,6 @@ _PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!
 _SPACES = re.compile(r"\s*")
 
 
-def _byte_letters() -> dict[str, int]:
-    """The printable character that byte-level vocabularies write for each byte."""
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in shown]
-    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(rest)}
-
-
 class Vocabulary(NamedTuple):
     """``added``: tokens that are looked for in the text before all others, each with
     its ``content``, ``id`` and how it treats its surroundings."""
@@ -69,7 +62,7 @@ class Tokenizer:
     def __init__(self, vocabulary: Vocabulary):
         import tiktoken
 
-        letters = _byte_letters()
+        letters = byte_letters()
         ranks = {bytes(letters[c] for c in token): i for token, i in vocabulary.tokens.items()
                  if all(c in letters for c in token)}
         self.encoding = tiktoken.Encoding("vocabulary", pat_str=_PATTERN, mergeable_ranks=ranks,
