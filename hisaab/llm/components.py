@@ -61,7 +61,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while True:
         short = stored(links.repartition("node").sortWithinPartitions("node")
                        .mapInArrow(_contract, "node long, root long"))
-        onward = short.select(F.col("node").alias("root"), F.col("root").alias("next"))
+        # Several tasks may have met a node. One row for each keeps the join from multiplying links.
+        onward = short.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("next"))
         links = stored(short.join(onward, "root", "left").select(
             "node", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")))
         state = links.agg(F.count(F.lit(1)).alias("links"), F.count_distinct("node").alias("nodes"),
