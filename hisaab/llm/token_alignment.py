@@ -27,6 +27,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -163,7 +164,7 @@ class Aligner:
             # The second tokenizer begins with a space of its own.
             spaced, found = " " + word, (b"", b"")
             if b"".join(map(self.pieces.__getitem__, ids)) == spaced.encode():
-                found = tuple(np.array(i, "<u4").tobytes() for i in (self.first.encode_ordinary(spaced), ids))
+                found = tuple(array("I", i).tobytes() for i in (self.first.encode_ordinary(spaced), ids))
             self.known[word] = found
             self.kept += len(word)
 
