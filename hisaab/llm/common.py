@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import gc
 import time
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +17,8 @@ from hisaab.session import shared_dir
 # Keys joined by broadcast because they have the most rows; every other key
 # then has at most this fraction of the rows.
 HEAVY_KEYS = 1000
+# Bytes of text that a task works on at once, except for longer single texts.
+TEXT_CHUNK = 1 << 20
 
 
 def read_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -24,6 +30,15 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
 
+def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (id, text) in batches of about ``TEXT_CHUNK`` bytes of text."""
+    for batch in batches:
+        part = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()) // TEXT_CHUNK
+        starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
+        for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
+            yield batch.slice(start, stop - start)
+
+
 def byte_letters() -> dict[str, int]:
     """The printable character that byte-level vocabularies write for each byte."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]

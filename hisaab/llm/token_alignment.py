@@ -35,12 +35,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hisaab.llm.common import byte_letters, id_and_text, join_per_key, read_documents, stored
+from hisaab.llm.common import (byte_letters, id_and_text, join_per_key, read_documents, stored,
+                               text_chunks)
 from hisaab.llm.packing import Tokenizer, Vocabulary, read_vocabulary
 
 # The first vocabulary (byte-level BPE) and the second one (sentencepiece).
@@ -49,9 +49,8 @@ MOST_PAIRS = 1 << 22
 # Counts of a vector that travel together, and vectors added up by one task.
 BLOCK = 1 << 16
 FAN_IN = 64
-# Bytes of text aligned at once, and characters of words that a process keeps.
-CHUNK = 1 << 22
-KEPT = 1 << 23
+# Characters of words that a process keeps with their ids.
+KEPT = 1 << 20
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 _SPACE = "▁"
 _SHIFT = 32
@@ -222,21 +221,12 @@ def _aligner(tokenizers) -> Aligner:
     return Aligner(*tokenizers.value)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (doc_id, text) in batches of about ``CHUNK`` bytes of text."""
-    for batch in batches:
-        size = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()) // CHUNK
-        starts = np.flatnonzero(np.diff(size, prepend=-1)).tolist()
-        for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
-            yield batch.slice(start, stop - start)
-
-
 def count_pairs(docs: DataFrame, tokenizers) -> DataFrame:
     """pair, documents: how many of its documents each task found the pair in."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, documents = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in _chunks(batches):
+        for batch in text_chunks(batches):
             _, more, _ = _aligner(tokenizers).align(batch.column(1).to_pylist()).by_document()
             found, place = np.unique(np.append(pairs, more), return_inverse=True)
             documents = total(place, np.append(documents, np.ones(len(more), np.int64)), len(found))
@@ -298,7 +288,7 @@ def _align_again(docs: DataFrame, tokenizers, table=None) -> DataFrame:
     and count_sum, else each document's pairs and their numbers of links."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _chunks(batches):
+        for batch in text_chunks(batches):
             n, links = batch.num_rows, _aligner(tokenizers).align(batch.column(1).to_pylist(), True)
             words = len(links.groups)
             by_word = [links.tokens_a, links.tokens_b, links.groups, total(links.link_word, links.times, words)]

@@ -32,11 +32,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hisaab.llm.common import byte_letters, id_and_text, read_documents
+from hisaab.llm.common import byte_letters, id_and_text, read_documents, text_chunks
 
 VOCABULARY = "word_bpe_49k.json"
 # Characters of pieces that a process keeps with their ids.
-KEPT = 1 << 23
+KEPT = 1 << 21
 # What Python's split() takes for white space although it is none.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _PIECE = re.compile(r"(?:[\x1c-\x1f]|\S)+")
@@ -193,7 +193,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(shared)
-        for batch in batches:
+        for batch in text_chunks(batches):
             ids = encoder.encode([t or "" for t in batch.column(1).to_pylist()])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(ids, pa.binary()), pa.array(map(encoder.decode, ids), pa.string())],
