@@ -62,14 +62,17 @@ def month_name(date: Column) -> Column:
     return F.date_format(date, "MMMM")
 
 
-def local_date(instant: Column, offset_minutes: int) -> Column:
-    """Calendar date of a TIMESTAMP instant at a fixed UTC offset.
+def local_date(instant: Column, zone: str | Column) -> Column:
+    """Calendar date of a TIMESTAMP instant in a time zone.
 
-    Pure arithmetic on epoch microseconds, so the session time zone plays no
-    part: at +05:30 a bar stamped 18:45 UTC belongs to the next local day.
+    ``zone`` is a name such as ``America/New_York``, whose summer time counts, or an
+    offset such as ``+05:30``. The session's time zone plays no part: at +05:30 a bar
+    stamped 18:45 UTC belongs to the next local day.
     """
-    micros = F.unix_micros(instant) + F.lit(offset_minutes * 60 * 1_000_000)
-    return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+    seconds = (F.unix_micros(instant) / F.lit(1_000_000).cast("decimal(7,0)")).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    zone = F.lit(zone) if isinstance(zone, str) else zone
+    return F.to_date(F.convert_timezone(F.lit("UTC"), zone, utc))
 
 
 def date_part(ts: Column) -> Column:

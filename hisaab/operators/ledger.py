@@ -32,36 +32,39 @@ CLEAN_COLUMNS = ["seq", "owner_id", "id", "txn_date", "type", "category", "amoun
 PASS_THROUGH = ["id", "type", "category", "details", "bank", "arrived_at"]
 
 
-def clean_ledger(entries: DataFrame, keep: list[str] | None = None) -> DataFrame:
-    """Typed, cleaned ledger: one row per distinct ``seq``.
+def typed_entries(entries: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Ledger rows with a readable date, typed; copies of a row stay.
 
     Dates are parsed leniently (see ``parse_ledger_date``) and rows whose date
     fails are dropped; amounts lose commas and outer space and become
-    DECIMAL(18,2), unreadable ones 0. Adds calendar ``year``, month name and
-    April-March ``fy``. Re-delivered copies (same ``seq``) count once, while
-    double submissions (new ``seq``) both stay.
-
-    ``keep`` names the raw columns to pass through (default: all of
-    ``PASS_THROUGH``); reports pass only what they use, so the
-    de-duplication shuffle carries typed, narrow rows.
-
-    In batch, copies are removed with ``distinct()`` over the kept columns:
-    rows with one ``seq`` are identical copies, so this equals de-duplication
-    by ``seq``, and as a hash aggregate it collapses copies map-side, so even a
-    row re-delivered millions of times never reaches one task in bulk. A
-    stream de-duplicates by ``seq`` alone, which keeps its state to one key
-    per ledger row.
+    DECIMAL(18,2), unreadable ones 0. ``keep`` names the raw columns to pass
+    through (default: all of ``PASS_THROUGH``).
     """
     keep = PASS_THROUGH if keep is None else [c for c in PASS_THROUGH if c in keep]
-    typed = entries.select(
+    return entries.select(
         "seq", "owner_id", *[c for c in keep if c in ("id",)],
         parse_ledger_date(F.col("txn_date")).alias("txn_date"),
         *[c for c in keep if c in ("type", "category")],
         parse_decimal(F.col("amount"), 18, 2, 0).alias("amount"),
         *[c for c in keep if c in ("details", "bank", "arrived_at")],
     ).filter(F.col("txn_date").isNotNull())
-    unique = typed.dropDuplicates(["seq"]) if entries.isStreaming else typed.distinct()
-    return with_calendar(unique, "txn_date")
+
+
+def clean_ledger(entries: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Typed, cleaned ledger (see ``typed_entries``): one row per distinct ``seq``, with
+    calendar ``year``, month name and April-March ``fy``.
+
+    Re-delivered copies (same ``seq``) count once, while double submissions (new
+    ``seq``) both stay. Reports keep only the columns they use, so the
+    de-duplication shuffle carries typed, narrow rows.
+
+    Copies are removed with ``distinct()`` over the kept columns: rows with one
+    ``seq`` are identical copies, so this equals de-duplication by ``seq``, and as
+    a hash aggregate it collapses copies map-side, so even a row re-delivered
+    millions of times never reaches one task in bulk. Streams have a way of their
+    own (``streaming.copies``).
+    """
+    return with_calendar(typed_entries(entries, keep).distinct(), "txn_date")
 
 
 def with_calendar(df: DataFrame, date_col: str) -> DataFrame:

@@ -14,8 +14,8 @@ from hisaab.functions import local_date, strip_outer, title_case, to_decimal
 from hisaab.functions.text import PLAIN_DECIMAL
 from hisaab.operators.ordering import global_positions, spread
 
-# Exchange-local time of the quote feed, minutes east of UTC (UTC+05:30).
-EXCHANGE_UTC_OFFSET_MINUTES = 330
+# Local time of the exchange whose quotes the feed has.
+EXCHANGE_ZONE = "+05:30"
 
 # Two exchange-traded funds always present in the equity lookup; they win over
 # any listing row with the same symbol.
@@ -126,8 +126,8 @@ def feed_key_conflicts(lines: DataFrame, listing: DataFrame) -> DataFrame:
     return repeated(funds, "fund").unionByName(repeated(equities, "equity"))
 
 
-def bar_local_date(bars: DataFrame, offset_minutes: int = EXCHANGE_UTC_OFFSET_MINUTES) -> Column:
-    return local_date(F.col("bar_ts"), offset_minutes)
+def bar_local_date(bars: DataFrame, zone: str | Column = EXCHANGE_ZONE) -> Column:
+    return local_date(F.col("bar_ts"), zone)
 
 
 def _kept_close() -> Column:
@@ -136,17 +136,18 @@ def _kept_close() -> Column:
 
 
 def price_history(bars: DataFrame, start: str, symbols: list[str] | None = None,
-                  offset_minutes: int = EXCHANGE_UTC_OFFSET_MINUTES) -> DataFrame:
+                  zone: str | Column = EXCHANGE_ZONE) -> DataFrame:
     """One close per (symbol, exchange-local date) from ``start`` on.
 
-    Local dates are taken at ``offset_minutes`` east of UTC. ``symbols``
+    ``zone`` is the exchange's time zone (see ``local_date``), or a column with the
+    zone of each bar, if the feed has several exchanges. ``symbols``
     optionally restricts the symbols (pushed to the scan). Of several bars in
     a day the latest with a close wins; a day whose bars all lack a close keeps
     a row with a null close.
     """
     if symbols is not None:
         bars = bars.filter(F.col("symbol").isin(symbols))
-    day = bar_local_date(bars, offset_minutes)
+    day = bar_local_date(bars, zone)
     return (bars.withColumn("price_date", day)
             .filter(F.col("price_date") >= F.to_date(F.lit(start)))
             .groupBy("symbol", "price_date")

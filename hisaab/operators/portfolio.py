@@ -59,12 +59,14 @@ def record_sales(forms: DataFrame) -> DataFrame:
     """Income ledger rows for sale forms, tagged with the negated quantity.
 
     Nothing is checked against holdings. The amount is quantity x price,
-    computed in decimals and rounded half up to 2 places.
+    computed in decimals and rounded half up to 2 places. An amount or quantity
+    too large for its column is null (see ``oversized_sales``), and the row stays.
     """
     s = F.col("sale")
     sales = forms.filter(F.col("form") == "sale")
     txn_date = date_part(F.col("submitted_at"))
-    amount = (s.qty.try_cast("decimal(20,8)") * s.price.try_cast("decimal(18,8)")).cast("decimal(18,2)")
+    amount = F.try_multiply(s.qty.try_cast("decimal(20,8)"),
+                            s.price.try_cast("decimal(18,8)")).try_cast("decimal(18,2)")
     return sales.select(
         "seq", "owner_id", F.col("seq").cast("string").alias("id"), txn_date.alias("txn_date"),
         F.lit("Income").alias("type"), F.lit(SALE_CATEGORY).alias("category"),
@@ -73,6 +75,16 @@ def record_sales(forms: DataFrame) -> DataFrame:
         month_name(txn_date).alias("month"))
 
 
+def oversized_sales(forms: DataFrame) -> DataFrame:
+    """Sale forms whose quantity and price are given, but whose amount or quantity is too
+    large to be stored: someone must correct them."""
+    s = F.col("sale")
+    stored = record_sales(forms.filter(s.qty.isNotNull() & s.price.isNotNull() & s.ticker.isNotNull()))
+    return (stored.filter(F.col("amount").isNull() | F.col("details").isNull()).select("seq")
+            .join(forms, "seq").select("seq", "owner_id", "submitted_at", s.ticker.alias("ticker"),
+                                       s.qty.alias("qty"), s.price.alias("price")))
+
+
 def resolve_names(tickers: DataFrame, funds: DataFrame, equities: DataFrame) -> DataFrame:
     """Display name per ticker: fund name by exact code, else equity name by
     base symbol, else the ticker itself; ``name_source`` says which."""
@@ -110,19 +122,24 @@ def resolve_prices(tickers: DataFrame, funds: DataFrame, closes: DataFrame) -> D
          .otherwise(F.lit("none")).alias("price_source"))
 
 
+def exact_value(qty, price):
+    """qty x price in decimals; null if one of them has too many digits for that."""
+    return F.try_multiply(qty.try_cast("decimal(20,6)"), price.try_cast("decimal(17,4)"))
+
+
 def value_position(qty, price):
-    """qty x price rounded half up to 2 places, computed exactly in decimals."""
-    return (qty.cast("decimal(20,6)") * price.cast("decimal(17,4)")).cast("decimal(28,2)")
+    """qty x price rounded half up to 2 places; null beyond what decimals hold."""
+    return exact_value(qty, price).try_cast("decimal(28,2)")
 
 
 def value_positions(positions: DataFrame, prices: DataFrame) -> DataFrame:
     """Market value per household: quantities times prices, summed exactly and then
-    rounded half up to 2 places."""
-    exact = F.col("qty").cast("decimal(20,6)") * F.col("price").cast("decimal(17,4)")
+    rounded half up to 2 places. Positions beyond what decimals hold don't count."""
+    exact = exact_value(F.col("qty"), F.col("price"))
     return (positions.select("owner_id", "ticker", "qty")
             .join(prices.select("ticker", "price"), "ticker", "left")
             .groupBy("owner_id")
-            .agg(F.coalesce(F.sum(exact), F.lit(0)).cast("decimal(28,2)").alias("value")))
+            .agg(F.coalesce(F.sum(exact), F.lit(0)).try_cast("decimal(28,2)").alias("value")))
 
 
 def holdings_valuation(positions: DataFrame, names: DataFrame, prices: DataFrame) -> DataFrame:
@@ -158,7 +175,7 @@ def portfolio_value_history(trades: DataFrame, calendar: DataFrame, start: str,
     until = F.date_sub(F.lead("txn_date").over(per_pair), 1)
     segments = (changes
                 .select("owner_id", quote_symbol(F.col("ticker")).alias("quote_symbol"),
-                        held.cast("decimal(20,6)").alias("_held"),
+                        held.try_cast("decimal(20,6)").alias("_held"),
                         F.greatest("txn_date", start_d).alias("_from"),
                         F.least(until, as_of_d).alias("_to"))
                 .filter(F.col("_from") <= F.col("_to")))
@@ -171,7 +188,7 @@ def portfolio_value_history(trades: DataFrame, calendar: DataFrame, start: str,
                     F.explode(F.sequence("_from", "_to")).alias("price_date")))
     at = F.date_diff("price_date", "_priced_from")
     priced = (F.col("_held") != 0) & (at >= 0) & (at < F.size("_closes"))
-    value = F.col("_held") * F.get("_closes", at).cast("decimal(17,4)")
+    value = exact_value(F.col("_held"), F.get("_closes", at))
     return (days.groupBy("owner_id", "price_date")
-            .agg(F.coalesce(F.sum(F.when(priced, value)), F.lit(0)).cast("decimal(28,2)").alias("value"),
+            .agg(F.coalesce(F.sum(F.when(priced, value)), F.lit(0)).try_cast("decimal(28,2)").alias("value"),
                  F.count_if(priced).alias("priced_tickers")))

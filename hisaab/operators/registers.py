@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hisaab.functions import parse_decimal, parse_ledger_date, strip_outer
@@ -11,6 +11,8 @@ from hisaab.functions import parse_decimal, parse_ledger_date, strip_outer
 MONTHS_PER_CYCLE = {"monthly": 1, "quarterly": 3, "yearly": 12}
 DEFAULT_STATEMENT_DAY = 31
 SPEND = "decimal(28,2)"
+# Successive months from which a charge counts as recurring.
+LEAST_MONTHS = 3
 
 
 def card_register(wallet: DataFrame) -> DataFrame:
@@ -99,3 +101,28 @@ def credit_utilisation(ledger: DataFrame, charges: DataFrame, wallet: DataFrame)
         F.when(F.col("total_limit") > 0, F.col("spend").cast("double")
                / F.col("total_limit").cast("double")).alias("utilisation"),
         (F.col("spend") > F.col("target_spend")).alias("over_target"))
+
+
+def recurring_charges(ledger: DataFrame, register: DataFrame) -> DataFrame:
+    """Expenses of one household, category and amount that return in at least
+    ``LEAST_MONTHS`` successive months, one row per unbroken run, and whether the household
+    has a subscription of that amount.
+
+    Rows are first reduced to one per month, so the window that finds the runs has a
+    household's months, however many charges these hold.
+    """
+    keys = ["owner_id", "category", "amount"]
+    months = (ledger.filter((F.col("type") == "Expenses") & (F.col("amount") > 0))
+              .groupBy(*keys, _months(F.col("txn_date")).alias("month"))
+              .agg(F.min("txn_date").alias("first_date"), F.max("txn_date").alias("last_date")))
+    # Successive months keep their distance from their rank.
+    run = F.col("month") - F.row_number().over(Window.partitionBy(*keys).orderBy("month"))
+    runs = (months.withColumn("run", run).groupBy(*keys, "run")
+            .agg(F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
+                 F.count(F.lit(1)).alias("months"))
+            .filter(F.col("months") >= LEAST_MONTHS))
+    known = (subscription_register(register).select("owner_id", "amount").distinct()
+             .withColumn("registered", F.lit(True)))
+    return runs.join(known, ["owner_id", "amount"], "left").select(
+        *keys, "first_date", "last_date", "months",
+        F.coalesce("registered", F.lit(False)).alias("registered"))

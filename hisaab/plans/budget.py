@@ -9,7 +9,8 @@ from hisaab.operators import budget as ops
 from hisaab.plans.common import CATEGORY_KEEP, REPORT_FY, clean_ledger
 from hisaab.plans.stored import stored_budget
 from hisaab.session import fresh_dir
-from hisaab.sources import read_table, table_path, write_snapshot
+from hisaab.sources import (append_new_rows, next_version, read_stored, read_table, table_path,
+                            write_snapshot)
 
 UPSERT_COLUMNS = ["owner_id", "seq", "type", "category", *FY_MONTHS, "is_new"]
 
@@ -62,6 +63,18 @@ def budget_upsert(spark: SparkSession, root: str, target: str | None = None) ->
     return spark.read.parquet(target).select(*UPSERT_COLUMNS)
 
 
+def save_budget(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Save the budget-form edits to ``table``, and as its next version the raw matrix with
+    all edits saved so far; returns that version."""
+    edits = ops.budget_edits(read_table(spark, root, "form_submissions"))
+    append_new_rows(spark, edits, f"{table}/forms", ["seq", "month"])
+    saved = read_stored(spark, f"{table}/forms", edits.schema)
+    target = next_version(spark, table)
+    write_snapshot(ops.apply_budget_edits(budget_matrix_typed(spark, root), ops.latest_edits_wide(saved)),
+                   target, [table_path(root, "budget_matrix"), table_path(root, "form_submissions")])
+    return spark.read.parquet(target).select(*UPSERT_COLUMNS)
+
+
 def budget_vs_actual(spark: SparkSession, root: str, fy: str = REPORT_FY,
                      store: str | None = None) -> DataFrame:
     """Monthly budget against actual ledger amounts for one fiscal year."""

@@ -71,5 +71,6 @@ def equity_lookup(spark: SparkSession, root: str) -> DataFrame:
     return market_ops.equity_lookup(read_table(spark, root, "equity_listing"))
 
 
-def daily_prices(spark: SparkSession, root: str, start: str = PRICE_FEED_START) -> DataFrame:
-    return market_ops.price_history(read_table(spark, root, "price_bars"), start)
+def daily_prices(spark: SparkSession, root: str, start: str = PRICE_FEED_START,
+                 zone: str = market_ops.EXCHANGE_ZONE) -> DataFrame:
+    return market_ops.price_history(read_table(spark, root, "price_bars"), start, zone=zone)

@@ -14,7 +14,6 @@ from hisaab.plans import budget, ledger, portfolio, registers, splits
 from hisaab.plans.common import REPORT_AS_OF, REPORT_FY, households, trades
 from hisaab.plans.stored import stored_budget
 from hisaab.session import fresh_dir
-from hisaab.sources import next_version
 
 MONEY = "decimal(28,2)"
 
@@ -27,7 +26,7 @@ def save_household_tables(spark: SparkSession, root: str, store: str) -> None:
     portfolio.record_sales(spark, root, f"{store}/ledger")
     splits.clean_splits_table(spark, root, f"{store}/splits")
     splits.add_splits(spark, root, f"{store}/splits")
-    budget.budget_upsert(spark, root, next_version(spark, f"{store}/budget"))
+    budget.save_budget(spark, root, f"{store}/budget")
 
 
 def household_dashboard(spark: SparkSession, root: str, store: str, fy: str = REPORT_FY,

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from hisaab.functions import fiscal_year, format_rupees
 from hisaab.operators import ledger as ops
+from hisaab.operators import repairs
 from hisaab.operators.splits import amount_owed, pending_debts
 from hisaab.plans.common import (CATEGORY_KEEP, REPORT_AS_OF, REPORT_FY, TOTALS_KEEP,
                                  clean_ledger, clean_splits, households)
 from hisaab.plans.stored import save_feed
 from hisaab.session import fresh_dir
-from hisaab.sources import read_table, table_path
+from hisaab.sources import read_table, table_path, write_snapshot
 
 
 def clean_ledger_table(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
@@ -24,6 +25,15 @@ def clean_ledger_table(spark: SparkSession, root: str, target: str | None = None
                      [table_path(root, "ledger_entries")], "fy")
 
 
+def ledger_repairs(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Store a copy of the raw ledger with repaired cells in ``target``; returns every change."""
+    raw = read_table(spark, root, "ledger_entries")
+    repaired = repairs.repaired_ledger(raw)
+    target = write_snapshot(repaired, target or fresh_dir(spark, "repaired_ledger"),
+                            [table_path(root, "ledger_entries")])
+    return repairs.list_repairs(spark.read.schema(repaired.schema).parquet(target))
+
+
 def period_ledger(spark: SparkSession, root: str, fy: str | None = REPORT_FY,
                   month: str | None = None, store: str | None = None) -> DataFrame:
     """Clean ledger rows of one period (optional fiscal year and month name):

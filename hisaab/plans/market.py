@@ -47,10 +47,11 @@ def feed_key_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def price_history_ingest(spark: SparkSession, root: str, start: str = PRICE_FEED_START,
-                         target: str | None = None) -> DataFrame:
-    """One close per symbol and exchange-local day, stored as a table."""
+                         target: str | None = None, zone: str = ops.EXCHANGE_ZONE) -> DataFrame:
+    """One close per symbol and exchange-local day, stored as a table. ``zone`` is the
+    exchange's time zone, such as ``America/New_York``."""
     target = target or fresh_dir(spark, "prices")
-    write_snapshot(daily_prices(spark, root, start), target, [table_path(root, "price_bars")])
+    write_snapshot(daily_prices(spark, root, start, zone), target, [table_path(root, "price_bars")])
     return spark.read.parquet(target).select("symbol", "price_date", "close")
 
 

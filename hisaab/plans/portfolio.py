@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hisaab.operators import market as market_ops
-from hisaab.operators import performance
+from hisaab.operators import gains, performance
 from hisaab.operators import portfolio as ops
 from hisaab.plans.common import (BENCHMARK_SYMBOL, HISTORY_START, REPORT_AS_OF, clean_ledger,
                                  daily_prices, equity_lookup, fund_lookup, held_tickers, trades)
@@ -46,6 +46,16 @@ def record_sales(spark: SparkSession, root: str, target: str | None = None) -> D
     return save_form_rows(spark, rows, target or fresh_dir(spark, "ledger"), "fy")
 
 
+def capital_gains(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Realised gains of every sale, by the purchases it uses up, oldest first."""
+    return gains.capital_gains(trades(spark, root, store))
+
+
+def oversized_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sale forms that are stored without an amount or note, as their figures are too large."""
+    return ops.oversized_sales(read_table(spark, root, "form_submissions"))
+
+
 def resolve_names(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
     """Display name per held ticker."""
     return ops.resolve_names(held_tickers(spark, root, store), fund_lookup(spark, root),

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from hisaab.functions import FY_MONTHS
 from hisaab.operators import budget as budget_ops
 from hisaab.operators import forms as form_ops
+from hisaab.operators import goals as goal_ops
 from hisaab.operators import ledger as ledger_ops
 from hisaab.operators import registers as ops
 from hisaab.operators import splits as split_ops
-from hisaab.plans.common import REPORT_AS_OF, TOTALS_KEEP, clean_ledger
+from hisaab.plans.common import CATEGORY_KEEP, REPORT_AS_OF, TOTALS_KEEP, clean_ledger
 from hisaab.plans.stored import save_form_rows
 from hisaab.session import fresh_dir
 from hisaab.sources import (append_new_rows, read_stored, read_table, stored_columns, table_path,
@@ -69,6 +70,19 @@ def credit_utilisation(spark: SparkSession, root: str, store: str | None = None)
                                   read_table(spark, root, "card_wallet"))
 
 
+def recurring_charges(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Charges that return every month, and whether the register has a subscription of that amount."""
+    return ops.recurring_charges(clean_ledger(spark, root, CATEGORY_KEEP, store),
+                                 read_table(spark, root, "subscription_register"))
+
+
+def goal_progress(spark: SparkSession, root: str, as_of: str = REPORT_AS_OF,
+                  store: str | None = None) -> DataFrame:
+    """How far each household's savings cover its goals, and when they did or will."""
+    return goal_ops.goal_progress(form_ops.add_goals(read_table(spark, root, "form_submissions")),
+                                  clean_ledger(spark, root, TOTALS_KEEP, store), as_of)
+
+
 def load_workbook(spark: SparkSession, root: str, fmt: str = "parquet") -> dict[str, DataFrame]:
     """Every household table, read by header name with its declared schema and
     cleaned: the ledger, the budget matrix (typed) and its long form, splits,

@@ -8,8 +8,9 @@ ledger and the splits each have two parts:
 * ``forms``: rows saved from forms. They are only ever appended, so cleaning the
   raw table again keeps them.
 
-A feed row and a form row with equal ``seq`` are different rows. The budget has
-its form edits merged in, so it is one versioned table.
+A feed row and a form row with equal ``seq`` are different rows. The budget's
+``version=N`` is the raw matrix with all edits from forms merged in; ``forms`` keeps the
+edits themselves, one row for each month edited, so a later version has them too.
 """
 
 from __future__ import annotations

@@ -4,10 +4,10 @@ Each job reads a table as a file stream, applies the same operators as the
 batch reports, and keeps its state and progress in a checkpoint under its
 work folder (by default a new folder under ``spark.checkpoint.dir``). A
 restart from the checkpoint resumes without loss or double counting. Ledger
-rows are de-duplicated by ``seq`` exactly (no watermark), so a copy
+rows are de-duplicated by ``seq`` exactly (no watermark, see ``copies``), so a copy
 re-delivered at any later time counts once and a back-dated row always
-updates its own period; the de-duplication state holds one key per ledger
-row, which the RocksDB state store keeps on disk.
+updates its own period. Each micro-batch stores what it adds to the result, so
+nothing else is kept in state.
 
 ``start_*`` functions start a job with any trigger (default: every minute)
 and return its ``StreamingQuery``; ``read_*`` functions read a job's current
@@ -30,7 +30,8 @@ from hisaab.operators import splits as split_ops
 from hisaab.plans.stored import save_form_rows
 from hisaab.session import fresh_dir
 from hisaab.sources import empty_table, latest_version, read_stored, read_stream, read_table
-from hisaab.streaming.changelog import current_values, merged_path, start_changelog, store_batch
+from hisaab.streaming.changelog import current_values, merged_path, store_batch
+from hisaab.streaming.copies import first_copies
 
 TOTAL_COLUMNS = ["income", "expenses", "savings", "net_balance"]
 DEFAULT_TRIGGER = {"processingTime": "1 minute"}
@@ -41,60 +42,73 @@ def _paths(work: str) -> tuple[str, str]:
     return f"{work}/output", f"{work}/checkpoint"
 
 
-def ledger_stream(spark: SparkSession, root: str, keep: list[str] | None = None,
-                  max_files: int | None = None) -> DataFrame:
-    """Clean ledger rows as a stream, each ``seq`` once (see ``clean_ledger``)."""
-    return ledger_ops.clean_ledger(read_stream(spark, root, "ledger_entries", max_files), keep)
+def _stream_rows(spark: SparkSession, root: str, max_files: int | None, columns: list[str],
+                 trades: bool = False) -> DataFrame:
+    """Raw ledger rows as a stream, each ``seq`` once. For ``trades``, notes without one are left out."""
+    rows = read_stream(spark, root, "ledger_entries", max_files)
+    if trades:
+        rows = rows.withColumn("details", F.when(tag_ticker(F.col("details")).isNotNull(), F.col("details")))
+    return first_copies(rows.select("seq", "owner_id", "txn_date", "amount", *columns))
 
 
-# Aggregating jobs: name -> (keys, value columns, builder of the update stream).
+def _ledger(rows: DataFrame, keep: list[str]) -> DataFrame:
+    return ledger_ops.with_calendar(ledger_ops.typed_entries(rows, keep), "txn_date")
+
+
+# Aggregating jobs: name -> (keys, summed columns, builder of the stream, report on a batch).
 def _ledger_totals(spark, root, max_files):
-    return ledger_ops.type_totals(ledger_stream(spark, root, ["type"], max_files),
-                                  ["owner_id", "fy", "month"])
+    return _stream_rows(spark, root, max_files, ["type"])
 
 
 def _category_totals(spark, root, max_files):
-    return ledger_ops.category_totals(ledger_stream(spark, root, ["type", "category"], max_files))
+    return _stream_rows(spark, root, max_files, ["type", "category"])
 
 
 def _holdings(spark, root, max_files):
-    # Only rows with a trade need a place in the de-duplication state.
-    tagged = read_stream(spark, root, "ledger_entries", max_files).filter(
-        tag_ticker(F.col("details")).isNotNull())
-    return portfolio_ops.holdings(portfolio_ops.portfolio_trades(
-        ledger_ops.clean_ledger(tagged, ["category", "details"])))
+    return _stream_rows(spark, root, max_files, ["category", "details"], trades=True)
 
 
 def _pending_debt(spark, root, max_files):
     splits = split_ops.clean_splits(read_stream(spark, root, "split_entries", max_files))
     me = read_table(spark, root, "households").select("owner_id", F.col("self_name").alias("debtor"))
-    pending = (splits.filter(F.col("status") == split_ops.PENDING)
-               .join(me, ["owner_id", "debtor"], "inner"))
-    return split_ops.amount_owed(pending, ["owner_id"])
+    return (splits.filter(F.col("status") == split_ops.PENDING)
+            .join(me, ["owner_id", "debtor"], "inner"))
 
 
 AGGREGATES = {
-    "ledger_live_totals": (["owner_id", "fy", "month"], TOTAL_COLUMNS, _ledger_totals),
-    "live_category_totals": (["owner_id", "fy", "type", "category"], ["amount", "rows"],
-                             _category_totals),
-    "live_holdings": (["owner_id", "ticker"], ["qty", "trades"], _holdings),
-    "live_pending_debt": (["owner_id"], ["owed", "rows"], _pending_debt),
+    "ledger_live_totals": (
+        ["owner_id", "fy", "month"], TOTAL_COLUMNS, _ledger_totals,
+        lambda rows: ledger_ops.type_totals(_ledger(rows, ["type"]), ["owner_id", "fy", "month"])),
+    "live_category_totals": (
+        ["owner_id", "fy", "type", "category"], ["amount", "rows"], _category_totals,
+        lambda rows: ledger_ops.category_totals(_ledger(rows, ["type", "category"]))),
+    "live_holdings": (
+        ["owner_id", "ticker"], ["qty", "trades"], _holdings,
+        lambda rows: portfolio_ops.holdings(
+            portfolio_ops.portfolio_trades(_ledger(rows, ["category", "details"])))),
+    "live_pending_debt": (
+        ["owner_id"], ["owed", "rows"], _pending_debt,
+        lambda rows: split_ops.amount_owed(rows, ["owner_id"])),
 }
 
 
 def start_aggregate(spark: SparkSession, root: str, job: str, work: str,
                     trigger: dict | None = None, max_files: int | None = None) -> StreamingQuery:
     """Start one of the aggregating jobs (see ``AGGREGATES``) into ``work``."""
-    keys, values, build = AGGREGATES[job]
+    keys, values, build, report = AGGREGATES[job]
     out, ckpt = _paths(work)
-    return start_changelog(build(spark, root, max_files), out, ckpt, job,
-                           trigger or DEFAULT_TRIGGER, keys, values)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        store_batch(report(batch), batch_id, out, keys, values, sums=True)
+
+    return (build(spark, root, max_files).writeStream.queryName(job).foreachBatch(add)
+            .option("checkpointLocation", ckpt).trigger(**(trigger or DEFAULT_TRIGGER)).start())
 
 
 def read_aggregate(spark: SparkSession, job: str, work: str) -> DataFrame:
-    """Current result of an aggregating job: the latest value per key."""
-    keys, values, _ = AGGREGATES[job]
-    return current_values(spark, _paths(work)[0], keys, values)
+    """Current result of an aggregating job: what its batches add up to."""
+    keys, values, _, _ = AGGREGATES[job]
+    return current_values(spark, _paths(work)[0], keys, values, sums=True)
 
 
 def _run_aggregate(spark: SparkSession, root: str, job: str, work: str | None) -> DataFrame:

@@ -96,6 +96,6 @@ def test_local_date_ignores_session_zone(spark):
     try:
         for zone in ["UTC", "America/Los_Angeles"]:
             spark.conf.set("spark.sql.session.timeZone", zone)
-            assert df.select(local_date(F.col("v"), 330)).first()[0] == datetime.date(2024, 1, 5)
+            assert df.select(local_date(F.col("v"), "+05:30")).first()[0] == datetime.date(2024, 1, 5)
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from hisaab.plans import budget, dashboard, ledger, portfolio, registers, splits
-from hisaab.plans.stored import stored_ledger
+from hisaab.plans.stored import stored_budget, stored_ledger
 from hisaab.sources import latest_version, next_version
 from hisaab.sources.schemas import TABLES
 
@@ -85,3 +85,20 @@ def test_readers_ignore_an_unfinished_version(spark, scratch):
     spark.range(5).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(second)
     assert latest_version(spark, table) == first
     assert next_version(spark, table) not in (first, second)
+
+
+def test_saved_budget_edits_stay_when_only_newer_forms_come(spark, scratch):
+    """All forms are made up."""
+    root, newer, store = f"{scratch}/raw", f"{scratch}/newer", f"{scratch}/store"
+    household(spark, root)
+    dashboard.save_household_tables(spark, root, store)
+    forms = spark.read.parquet(f"{root}/form_submissions.parquet").filter("form = 'budget'")
+    edit = F.struct(F.lit("Expenses").alias("type"), F.lit("Toys").alias("category"), F.lit("Monthly").alias("frequency"),
+                    F.lit("June").alias("month"), F.lit(30.0).alias("amount"))
+    for name in ("households", "ledger_entries", "split_entries", "budget_matrix"):
+        spark.read.parquet(f"{root}/{name}.parquet").write.parquet(f"{newer}/{name}.parquet")
+    forms.withColumns({"seq": F.lit(9).cast("long"), "budget": edit}).write.parquet(f"{newer}/form_submissions.parquet")
+    for _ in range(2):
+        dashboard.save_household_tables(spark, newer, store)
+    saved = {r.category: (r.May, r.June) for r in stored_budget(spark, store).collect()}
+    assert saved == {"Food": (250, 100), "Toys": (0, 30)}

@@ -2,7 +2,9 @@
 restart from the checkpoint, with re-delivered copies landing later."""
 
 import os
+import random
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -10,6 +12,7 @@ from hisaab.plans import budget, ledger, portfolio, registers, splits
 from hisaab.sources import append_new_rows
 from hisaab.streaming import live
 from hisaab.streaming.changelog import MERGE_EVERY, current_values, store_batch
+from hisaab.streaming.copies import SLOTS, add_to_runs, first_copies, in_runs
 from tests.compare import assert_same_rows, rows_of_spark
 
 
@@ -141,3 +144,30 @@ def test_long_running_table_reads_a_bounded_number_of_files(spark, tmp_path):
             assert {r.k: r.v for r in current.collect()} == expected
             most = max(most, len(current.inputFiles()))
     assert most <= MERGE_EVERY + 1
+
+
+def test_runs_of_numbers_seen():
+    rng, runs, seen = np.random.default_rng(1), np.empty((0, 2), np.int64), set()
+    for _ in range(40):
+        numbers = np.unique(rng.integers(-50, 200, 12))
+        assert in_runs(runs, numbers).tolist() == [n in seen for n in numbers.tolist()]
+        runs = add_to_runs(runs, numbers[~in_runs(runs, numbers)])
+        seen.update(numbers.tolist())
+        assert [n for a, b in runs.tolist() for n in range(a, b + 1)] == sorted(seen)
+        assert (runs[1:, 0] > runs[:-1, 1] + 1).all()
+
+
+def test_state_does_not_grow_with_the_rows(spark, tmp_path):
+    """Rows arrive out of order and some twice; their numbers leave two gaps."""
+    folder, seen = str(tmp_path / "rows"), []
+    numbers = [n for n in range(20_000) if n not in (77, 15_000)]
+    random.Random(3).shuffle(numbers)
+    for part in (numbers[:9000], numbers[8000:], numbers[:10]):
+        spark.createDataFrame([(n, "x") for n in part], "seq long, note string").coalesce(1).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema("seq long, note string").parquet(folder)
+        (first_copies(stream).writeStream.foreachBatch(lambda df, _: seen.extend(r.seq for r in df.collect()))
+         .option("checkpointLocation", str(tmp_path / "state")).trigger(availableNow=True).start().awaitTermination())
+    assert sorted(seen) == sorted(numbers)
+    state = (spark.read.format("statestore").option("stateVarName", "runs").load(str(tmp_path / "state")))
+    runs = [np.frombuffer(r.value.runs, np.int64).reshape(-1, 2) for r in state.collect()]
+    assert len(runs) == SLOTS and sum(map(len, runs)) == SLOTS + 2
