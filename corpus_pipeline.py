@@ -2,7 +2,7 @@
 
 Each stage takes all documents that the stage before it kept, and is written as
 Parquet before the next one reads it, so a lost executor never costs more than a
-stage.
+stage. A stage's table is deleted once the next one is written.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from hisaab.llm import exact_dedup, language_id, mixing, packing, simhash
 from hisaab.llm.common import read_documents
 from hisaab.session import fresh_dir
+from hisaab.sources.storage import file_system
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents in no language: those without a letter."""
+    """Leave out documents in no language: those without a letter. Others get their language,
+    where it is missing."""
     return language_id.keep_known_languages(docs, language_id.train(docs))
 
 
@@ -56,4 +58,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(path)
+        if number:
+            done, files = file_system(spark, f"{folder}/{number - 1}")
+            files.delete(done, True)
     return docs

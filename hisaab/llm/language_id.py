@@ -51,12 +51,12 @@ def _letters() -> np.ndarray:
 
 
 def _chunks(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Characters of several texts, each led by a space, and the row of each
+    """Characters of several texts, each between spaces, and the row of each
     character. Texts over ``CHUNK`` are cut where the next piece repeats the last
     characters, so that no n-gram is lost; the three shortest at a cut count twice."""
     parts, rows, size = [], [], 0
     for row, text in enumerate(texts):
-        text = " " + (text or "").lower()
+        text = f" {text or ''} ".lower()
         overlap = max(SIZES) - 1
         for start in range(0, max(1, len(text) - overlap), CHUNK):
             piece = text[start:start + CHUNK + overlap]
@@ -71,10 +71,8 @@ def _chunks(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _joined(parts: list[str], rows: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    codes = np.frombuffer(("".join(parts) + " ").encode("utf-32-le", "replace"), np.uint32)
-    lengths = np.fromiter(map(len, parts), np.int64, len(parts))
-    lengths[-1] += 1
-    return codes, np.repeat(np.array(rows), lengths)
+    codes = np.frombuffer("".join(parts).encode("utf-32-le", "replace"), np.uint32)
+    return codes, np.repeat(np.array(rows), np.fromiter(map(len, parts), np.int64, len(parts)))
 
 
 def _ngrams(codes: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -202,14 +200,20 @@ def held_out(id_col: str = "doc_id") -> Column:
 
 def keep_known_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     """``docs`` without those in no language: null texts and those without a letter.
-    A model that had nothing to learn from keeps the others too."""
+    Where the column ``lang`` is null, it gets the predicted language; a model that had
+    nothing to learn from leaves it null."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("boolean")
-    def known(texts: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.counts(texts.tolist())[0] > 0)
+    @F.pandas_udf("string")
+    def language(texts: pd.Series) -> pd.Series:
+        """Null for a text in no language, and empty for one in an unknown language."""
+        texts, found = texts.tolist(), shared.value
+        if not found.languages:
+            return pd.Series(["" if n else None for n in found.counts(texts)[0]], dtype=object)
+        return pd.Series([None if k == UNDETERMINED else k for k in found.predict(texts)[0]], dtype=object)
 
-    return docs.where(known("text"))
+    return (docs.withColumn("__lang", language("text")).where("__lang is not null")
+            .withColumn("lang", F.coalesce("lang", F.nullif("__lang", F.lit("")))).select(*docs.columns))
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
