@@ -4,9 +4,11 @@ Rows are range-partitioned by a hash of their key and then by further columns,
 so that a key with very many rows spreads over several tasks. Inside a sorted
 partition each run of equal keys gets the next integer. A run that crosses into
 the next partition keeps the name it began with; for this, each partition
-reports its first and last key, and only those go to the driver.
+reports the digests of its first and last key, and only those go to the driver.
 
-Keys are compared in full: names never collide, whatever the sorting hashes do.
+Inside a batch keys are compared in full, elsewhere by SHA-256, so different keys never
+share a name. A key that spreads over partitions could get two names if another key had
+the same 64-bit sorting hash and lay between its rows.
 """
 
 from __future__ import annotations
@@ -26,14 +28,11 @@ from hisaab.llm.common import stored
 
 # A name is the partition's number, shifted, plus the run's number in it.
 SHIFT = 40
-# Longer keys are compared by digest, but only across a partition's edge.
-LONGEST_KEY = 1 << 14
 
 
 def _key(columns: list[pa.Array], row: int) -> bytes:
-    """A row's key; of a very long one, the SHA-256."""
-    key = repr([c[row].as_py() for c in columns]).encode()
-    return key if len(key) < LONGEST_KEY else hashlib.sha256(key).digest()
+    """The SHA-256 of a row's key, for comparisons across the edge of a partition or batch."""
+    return hashlib.sha256(repr([c[row].as_py() for c in columns]).encode()).digest()
 
 
 def _number_runs(keys: list[str], carried: list[str]):
