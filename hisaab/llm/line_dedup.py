@@ -6,7 +6,8 @@ once. Any run is told by its length and the names of the two doubled runs that c
 it from either end, so runs with the same prefix of that length fall together.
 
 A line is deleted if it lies in a run of at least ``LEAST_WORDS`` words that occurred
-before: in a smaller doc_id, or earlier in the same document. Every such run is a
+before: in a smaller doc_id, or earlier in the same document, with its end before the
+later run begins. Every such run is a
 union of shortest ones that have enough words, counted from its first line onward or
 from its last line back, so only those are looked up.
 
@@ -119,7 +120,11 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, id_col: str
     told = reduce(DataFrame.unionByName, told)
     first = told.groupBy("length", "name", "to").agg(
         F.min(F.struct(*_PLACE)).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    later = join_per_key(told, first, ["length", "name", "to"], "n").where(F.struct(*_PLACE) > F.col("first"))
+    # A run that overlaps the first copy in its own document is part of it.
+    apart = (F.struct("doc_id", "text_key") != F.struct("first.doc_id", "first.text_key")) | (
+        F.col("place") >= F.col("first.place") + F.col("length"))
+    later = join_per_key(told, first, ["length", "name", "to"], "n").where(
+        (F.struct(*_PLACE) > F.col("first")) & apart)
     removed = F.explode(F.sequence("place", F.col("place") + F.col("length") - 1))
     return later.select("doc_id", "text_key", removed.alias("line")).groupBy("doc_id", "text_key").agg(
         F.sort_array(F.collect_set("line")).alias("removed"))
