@@ -1,7 +1,7 @@
 """Best-fit packing of tokenized documents into training sequences.
 
 Documents longer than a sequence are cut into full sequences, with the rest as the
-first piece. The pieces that don't fill a sequence are packed in rounds, the longest
+first piece. A full piece is a sequence. The others are packed in rounds, the longest
 first. In a round all pieces of one length are placed at once: they are matched to
 the gaps in order of size, beginning with the smallest that holds them; pieces with
 equal claims go by rank; the gaps shrink; what found no gap opens new sequences.
@@ -183,6 +183,11 @@ def best_fit(counts: dict[int, int], most: int) -> list[tuple[int, int, int, int
 
 def pack(pieces: DataFrame, most: int = SEQUENCE_TOKENS) -> DataFrame:
     """Add sequence_id and offset to stored rows with a ``length`` of up to ``most``."""
+    # Full pieces need no plan: their sequences have negative numbers.
+    full = pieces.where(F.col("length") == most).select(
+        *pieces.columns, (-1 - F.monotonically_increasing_id()).alias("sequence_id"),
+        F.lit(0).cast("long").alias("offset"))
+    pieces = pieces.where(F.col("length") < most)
     group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(RANK_GROUPS)).cast("int")
     pieces = pieces.withColumn("rank_group", group)
     # At most ``most * RANK_GROUPS`` rows, whatever the number of pieces.
@@ -203,10 +208,11 @@ def pack(pieces: DataFrame, most: int = SEQUENCE_TOKENS) -> DataFrame:
         "length long, rank_group int, first long, last long, sequence long, offset long")
     order = Window.partitionBy("length", "rank_group").orderBy("doc_id", "piece")
     ranked = pieces.withColumn("rank", F.row_number().over(order) - 1)
-    return ranked.join(F.broadcast(plan), ["length", "rank_group"]).where(
+    placed = ranked.join(F.broadcast(plan), ["length", "rank_group"]).where(
         F.col("rank").between(F.col("first"), F.col("last"))).select(
         *[c for c in pieces.columns if c != "rank_group"],
         (F.col("sequence") + F.col("rank") - F.col("first")).alias("sequence_id"), "offset")
+    return full.unionByName(placed)
 
 
 def pack_documents(docs: DataFrame, vocabulary_path: str | None = None,
