@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from hisaab.llm import (exact_dedup, language_id, line_dedup, mixing, packing, passage_dedup, sharding,
@@ -123,6 +124,38 @@ def test_repeated_lines(docs, texts):
     assert kept[14] == "x" and kept[13] == texts[13] and kept[0] is None
 
 
+def plain_repeated_lines(texts, least):
+    """Each document's lines in runs of at least ``least`` words that end before a later copy begins."""
+    lines = [(t or "").split("\n") for t in texts]
+    runs, removed = {}, [set() for _ in texts]
+    for i, own in enumerate(lines):
+        for a in range(len(own)):
+            for b in range(a + 1, len(own) + 1):
+                if sum(len(x.split()) for x in own[a:b]) >= least:
+                    runs.setdefault(tuple(own[a:b]), []).append((i, a, b))
+    for places in runs.values():
+        first = places[0]
+        for i, a, b in places[1:]:
+            if i != first[0] or a >= first[2]:
+                removed[i].update(range(a, b))
+    return {i: sorted(r) for i, r in enumerate(removed) if r}
+
+
+def test_repeated_lines_against_all_runs(spark):
+    rng = random.Random(5)
+    texts = ["a b c\n" * 2 + "a b c", "a b c\n" * 5] + [
+        "\n".join(rng.choice(["a b c", "d e", "f", "", "g h i j"]) for _ in range(rng.randrange(9))) for _ in range(25)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    removed = {r["doc_id"]: r["removed"] for r in line_dedup.repeated_lines(rows, least_words=6).collect()}
+    assert removed == plain_repeated_lines(texts, 6) and 0 not in removed
+
+
+def test_shards_are_even(docs, texts):
+    rows = sharding.shard(docs.where("doc_id < 10 or doc_id > 11"), shards=4).collect()
+    sizes = [sum(r["size"] for r in rows if r["shard"] == s) for s in range(4)]
+    assert max(sizes) - min(sizes) <= 2 * max(len((t or "").encode()) + 1 for i, t in texts.items() if i not in (10, 11))
+
+
 def test_shards(docs, texts):
     rows = sharding.shard(docs, shards=4).collect()
     assert {r["doc_id"]: r["text_crc32"] for r in rows} == {i: zlib.crc32((t or "").encode()) for i, t in texts.items()}
@@ -147,6 +180,8 @@ def test_packing(docs, texts):
         for r in by_document[i]:
             own = np.array(ids[r["start"]:r["start"] + r["length"]], "<u4").tobytes()
             assert zlib.crc32(own) == r["ids_crc32"]
+    # Hardly more sequences than the tokens fill.
+    assert len(by_sequence) <= 1 + 1.03 * sum(r["length"] for r in rows) / 64
     for own in by_sequence.values():
         at = 0
         for r in sorted(own, key=lambda r: r["offset"]):
@@ -188,12 +223,47 @@ def test_mixing(docs, texts):
     assert sorted(rows) == sorted(mixing.mix(docs.repartition(5)).collect())
 
 
+def test_better_documents_are_taken_more_often(spark):
+    rows = [(i, "a b c d", ["x", "y"][i % 2]) for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    quality = docs.select("doc_id", F.when(F.col("doc_id") % 4 < 2, 2.0).otherwise(0.5).alias("weight"))
+    # Source y gets less than it has, so its documents compete.
+    taken = [r["doc_id"] % 4 < 2 for r in mixing.mix(docs, quality).where("source = 'y' and epochs > 0").collect()]
+    assert sum(taken) > 0.6 * len(taken)
+
+
 def test_languages(spark):
     learnt = [(i, "the cat and the dog", "en") for i in range(9)] + [(i, "le chat et le chien", "fr") for i in range(9)]
     model = language_id.train(spark.createDataFrame(learnt, "doc_id long, text string, lang string"))
     assert model.predict(["the dog", "LE CHIEN", None, "12 .", ""])[0] == ["en", "fr", "und", "und", "und"]
 
 
+def test_scores_do_not_depend_on_other_texts(spark):
+    learnt = [(i, "my cat and my dog", "en") for i in range(9)] + [(i, "mon chat et mon chien", "fr") for i in range(9)]
+    model = language_id.train(spark.createDataFrame(learnt, "doc_id long, text string, lang string"))
+    texts = ["my dog", "mon", "dog", "", "my  chien"]
+    together = model.predict(texts)
+    alone = [model.predict([t]) for t in texts]
+    assert together[0] == [k for (k,), _ in alone] and together[1].tolist() == [s[0] for _, s in alone]
+    assert model.predict(["my dog " * 100_000])[0] == ["en"]
+
+
+def test_pipeline(spark, tmp_path):
+    """Made-up documents: copies, near copies, texts without a letter, missing languages."""
+    rng = random.Random(9)
+    text = lambda n: " ".join("".join(rng.choice("abcdeo") for _ in range(5)) for _ in range(n))
+    texts = [text(300) for _ in range(40)]
+    rows = [(i, t, "en" if i % 2 else None, "s") for i, t in enumerate(texts)]
+    rows += [(100, texts[0].upper(), "en", "s"), (101, texts[1] + " end", "en", "s"), (102, "12 .", "en", "s"), (103, None, "en", "s")]
+    schema = "doc_id long, text string, lang string, source string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, 1)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    stage = corpus_pipeline.identify_languages(spark, spark.read.parquet(f"{tmp_path}/documents.parquet"), str(tmp_path))
+    assert {r["lang"] for r in stage.collect()} == {"en"} and stage.count() == len(rows) - 2
+    packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert {r["doc_id"] for r in packed} == {100, *range(1, 40)}
+
+
 def test_unlabelled_documents_keep_their_place(spark):
     docs = spark.createDataFrame([(1, "the dog", None), (2, "12 .", None), (3, None, None), (4, "é", None)],
                                  "doc_id long, text string, lang string")

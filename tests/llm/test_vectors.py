@@ -1,12 +1,17 @@
 """Exact vector search against all products."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
+from hisaab.llm import vector_search
 from hisaab.llm.vector_search import top_products
 
 
-def test_top_products(spark):
+@pytest.mark.parametrize("bucket,block", [(1024, 4096), (32, 4)])
+def test_top_products(spark, monkeypatch, bucket, block):
+    monkeypatch.setattr(vector_search, "BUCKET", bucket)
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", block)
     rng = np.random.default_rng(5)
     rows = [(i, [float(x) for x in rng.normal(size=6) * rng.choice([0.1, 1, 5])]) for i in range(300)]
     rows += [(300, None), (301, [1.0, None]), (302, [float("nan")]), (303, [float("inf")]), (304, rows[7][1]), (305, [])]
