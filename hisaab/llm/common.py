@@ -30,10 +30,10 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (id, text) in batches of about ``TEXT_CHUNK`` bytes of text."""
+def text_chunks(batches: Iterator[pa.RecordBatch], size: int = TEXT_CHUNK) -> Iterator[pa.RecordBatch]:
+    """Rows (id, text) in batches of about ``size`` bytes of text."""
     for batch in batches:
-        part = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()) // TEXT_CHUNK
+        part = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy()) // size
         starts = np.flatnonzero(np.diff(part, prepend=-1)).tolist()
         for start, stop in zip(starts, [*starts[1:], batch.num_rows]):
             yield batch.slice(start, stop - start)

@@ -27,7 +27,6 @@ from __future__ import annotations
 
 import os
 import re
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -49,9 +48,11 @@ MOST_PAIRS = 1 << 22
 # Counts of a vector that travel together, and vectors added up by one task.
 BLOCK = 1 << 16
 FAN_IN = 64
-# Characters of words that a process keeps with their ids.
-KEPT = 1 << 20
-_BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
+# Bytes of text aligned at once, and characters of words that a process keeps with their ids.
+CHUNK = 1 << 21
+KEPT = 1 << 22
+# With the space first, the search goes from space to space.
+_BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
 _SPACE = "▁"
 _SHIFT = 32
 
@@ -132,6 +133,12 @@ class Links(NamedTuple):
         return document, pairs[number], times
 
 
+def split_words(text: str) -> list[str]:
+    """A text cut at its single spaces between words; other white space stays."""
+    words = text.split()
+    return words if " ".join(words) == text else _BETWEEN_WORDS.split(text)
+
+
 class Aligner:
     def __init__(self, vocabulary: Vocabulary, model: bytes):
         import sentencepiece
@@ -159,16 +166,34 @@ class Aligner:
             self.known.clear()
             self.kept = 0
         new = [w for w in words if w not in self.known]
-        for word, ids in zip(new, self.second.encode(new, num_threads=1) if new else []):
-            # The second tokenizer begins with a space of its own.
-            spaced, found = " " + word, (b"", b"")
-            if b"".join(map(self.pieces.__getitem__, ids)) == spaced.encode():
-                found = tuple(array("I", i).tobytes() for i in (self.first.encode_ordinary(spaced), ids))
-            self.known[word] = found
-            self.kept += len(word)
+        self.kept += sum(map(len, new))
+        # Words that end in white space, or hold the sign for a space, need a text of their own.
+        alone = {w for w in new if w[0].isspace() or w[-1].isspace() or _SPACE in w}
+        for group in ([w for w in new if w not in alone], *([w] for w in alone)):
+            if group and not self._learn_together(group):
+                for word in group:
+                    if len(group) == 1 or not self._learn_together([word]):
+                        self.known[word] = b"", b""
+
+    def _learn_together(self, words: list[str]) -> bool:
+        """Tokenize words in one go; false if that changes any of them."""
+        text = " " + " ".join(words)
+        # The second tokenizer begins each word with a space of its own.
+        ids = [np.array(i, np.int64) for i in (self.first.encode_ordinary(text), [
+            *chain.from_iterable(self.second.encode(words, num_threads=1))])]
+        if b"".join(map(self.pieces.__getitem__, ids[1].tolist())) != text.encode():
+            return False
+        ends = np.cumsum([len(w.encode()) + 1 for w in words])
+        own = []
+        for found, sizes in zip(ids, (self.first_bytes, self.second_bytes)):
+            stops = (4 * np.searchsorted(np.cumsum(sizes[found]), ends, "right")).tolist()
+            data = found.astype("<u4").tobytes()
+            own.append([data[i:j] for i, j in zip([0, *stops], stops)])
+        self.known.update(zip(words, zip(*own)))
+        return True
 
     def align(self, texts: list[str | None], with_texts: bool = False) -> Links:
-        cut = [_BETWEEN_WORDS.split(t) if t else [] for t in texts]
+        cut = [split_words(t) if t else [] for t in texts]
         number = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(cut)))}
         self.learn(list(number))
         document = np.repeat(np.arange(len(texts)), [*map(len, cut)])
@@ -226,7 +251,7 @@ def count_pairs(docs: DataFrame, tokenizers) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, documents = np.empty(0, np.int64), np.empty(0, np.int64)
-        for batch in text_chunks(batches):
+        for batch in text_chunks(batches, CHUNK):
             _, more, _ = _aligner(tokenizers).align(batch.column(1).to_pylist()).by_document()
             found, place = np.unique(np.append(pairs, more), return_inverse=True)
             documents = total(place, np.append(documents, np.ones(len(more), np.int64)), len(found))
@@ -288,7 +313,7 @@ def _align_again(docs: DataFrame, tokenizers, table=None) -> DataFrame:
     and count_sum, else each document's pairs and their numbers of links."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches):
+        for batch in text_chunks(batches, CHUNK):
             n, links = batch.num_rows, _aligner(tokenizers).align(batch.column(1).to_pylist(), True)
             words = len(links.groups)
             by_word = [links.tokens_a, links.tokens_b, links.groups, total(links.link_word, links.times, words)]
