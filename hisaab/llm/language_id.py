@@ -212,6 +212,8 @@ def keep_known_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
             return pd.Series(["" if n else None for n in found.counts(texts)[0]], dtype=object)
         return pd.Series([None if k == UNDETERMINED else k for k in found.predict(texts)[0]], dtype=object)
 
+    # Else Spark would predict once for the filter and again for the column.
+    language = language.asNondeterministic()
     return (docs.withColumn("__lang", language("text")).where("__lang is not null")
             .withColumn("lang", F.coalesce("lang", F.nullif("__lang", F.lit("")))).select(*docs.columns))
 
