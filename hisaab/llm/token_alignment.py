@@ -16,8 +16,8 @@ So all tasks share a table of a few bytes for each pair. There are hardly more p
 than tokens, as texts grow, but nothing forbids it: beyond ``MOST_PAIRS`` the counts
 are joined to the links by Spark instead, with the same result.
 
-Neither tokenizer has a token that continues over a single space between words. Texts
-are cut there, and only a batch's distinct words are tokenized and aligned.
+Neither tokenizer has a token that continues over a single space or line end between
+words. Texts are cut there, and each process aligns a word once and keeps the result.
 
 Texts that are null, empty, or changed by a tokenizer have no tokens. Repeated rows
 count as documents of their own.
@@ -30,7 +30,6 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -48,13 +47,17 @@ MOST_PAIRS = 1 << 22
 # Counts of a vector that travel together, and vectors added up by one task.
 BLOCK = 1 << 16
 FAN_IN = 64
-# Bytes of text aligned at once, and characters of words that a process keeps with their ids.
+# Bytes of text aligned at once, and characters of words that a process keeps with their links.
 CHUNK = 1 << 21
 KEPT = 1 << 22
-# With the space first, the search goes from space to space.
+# With the white space first, the search goes from one to the next.
 _BETWEEN_WORDS = re.compile(r" (?<=\S )(?=\S)")
+_BETWEEN_LINES = re.compile(r"\n(?<=\S\n)(?=\S)")
 _SPACE = "▁"
-_SHIFT = 32
+# Bits of a token's id; a pair has two of them, and a batch's document goes before these.
+_SHIFT = 20
+_PAIR = (1 << 2 * _SHIFT) - 1
+SUMS = ["n_a", "n_b", "n_groups", "n_links"]
 
 
 def total(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -101,131 +104,137 @@ class PerfectHash:
         return out
 
 
-class Links(NamedTuple):
-    """Links of some documents, by distinct word.
+def split_words(text: str) -> list[str]:
+    """A text cut at single spaces and line ends between words; other white space stays.
 
-    ``document`` and ``word`` say which words each document has, ``tokens_a``,
-    ``tokens_b`` and ``groups`` how many of each a word has. A link has its word, its
-    pair of ids, and how often it occurs in the word. ``texts``: a word's groups.
+    The space before a word is left out, unless white space follows it. A line end is
+    kept at the start of its word.
     """
+    if text[0].isspace():
+        text = " " + text
+    if " ".join(text.split()) == text.replace("\n", " "):
+        return text.replace("\n", " \n").split(" ")
+    first, *lines = _BETWEEN_LINES.split(text)
+    return [*chain.from_iterable(map(_BETWEEN_WORDS.split, [first, *("\n" + line for line in lines)]))]
 
-    document: np.ndarray
-    word: np.ndarray
-    tokens_a: np.ndarray
-    tokens_b: np.ndarray
-    groups: np.ndarray
-    link_word: np.ndarray
-    pair: np.ndarray
-    times: np.ndarray
-    texts: list[str]
-
-    def by_document(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each document's distinct pairs: document, pair and number of links."""
-        both, occurrences = np.unique(self.document * len(self.groups) + self.word, return_counts=True)
-        document, word = np.divmod(both, max(1, len(self.groups)))
-        first = np.searchsorted(self.link_word, np.arange(len(self.groups) + 1))
-        own = np.diff(first)[word]
-        link = np.arange(own.sum()) + np.repeat(first[word] - np.cumsum(own) + own, own)
-        pairs, number = np.unique(self.pair, return_inverse=True)
-        both, place = np.unique(np.repeat(document, own) * len(pairs) + number[link], return_inverse=True)
-        times = total(place, np.repeat(occurrences, own) * self.times[link], len(both))
-        document, number = np.divmod(both, max(1, len(pairs)))
-        return document, pairs[number], times
 
-
-def split_words(text: str) -> list[str]:
-    """A text cut at its single spaces between words; other white space stays."""
-    words = text.split()
-    return words if " ".join(words) == text else _BETWEEN_WORDS.split(text)
+def _runs(first: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers first, first + 1, ... of each run, one run after another."""
+    return np.arange(lengths.sum()) + np.repeat(first - np.cumsum(lengths) + lengths, lengths)
 
 
 class Aligner:
+    """Aligns texts by their words, and keeps the words it has aligned.
+
+    ``sizes`` has a row for each of ``SUMS`` and a column for each word. The distinct links
+    of word i are those from ``first[i]`` to ``first[i + 1]``: ``pair`` has their ids,
+    ``times`` how often they occur in the word. ``texts``: a word's groups.
+    """
+
     def __init__(self, vocabulary: Vocabulary, model: bytes):
         import sentencepiece
 
         letters = byte_letters()
         # Strings of added tokens are ordinary text here.
-        self.first = Tokenizer(Vocabulary(vocabulary.tokens, [])).encoding
+        self.tokenizer = Tokenizer(Vocabulary(vocabulary.tokens, [])).encoding
         self.second = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
-        if any(_SPACE in p.lstrip(_SPACE) for p in pieces):
-            raise ValueError("a token of the second vocabulary continues over a space")
+        if any(_SPACE in p.lstrip(_SPACE) or "\n" in p for p in pieces):
+            raise ValueError("a token of the second vocabulary continues over a space or line end")
         self.pieces = [bytes([int(p[3:-1], 16)]) if self.second.is_byte(i) else p.replace(_SPACE, " ").encode()
                        for i, p in enumerate(pieces)]
         self.first_bytes = np.zeros(max(vocabulary.tokens.values()) + 1, np.int64)
         for token, i in vocabulary.tokens.items():
             self.first_bytes[i] = sum(c in letters for c in token)
         self.second_bytes = np.array([*map(len, self.pieces)])
+        if max(len(self.first_bytes), len(pieces)) > 1 << _SHIFT:
+            raise ValueError(f"a vocabulary has more than {1 << _SHIFT} tokens")
         # Each id with what may follow it in a group's text.
         self.shown = [f"{i}{c}" for i in range(max(len(self.first_bytes), len(pieces))) for c in ",|;"]
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.number: dict[str, int] = {}
         self.kept = 0
+        self.sizes = np.zeros((len(SUMS), 0), np.int64)
+        self.first = np.zeros(1, np.int64)
+        self.pair = self.times = np.empty(0, np.int64)
+        self.texts: list[str] = []
 
-    def learn(self, words: list[str]) -> None:
+    def align(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+        """Document and word of every word in the texts, but for documents without tokens."""
         if self.kept > KEPT:
-            self.known.clear()
-            self.kept = 0
-        new = [w for w in words if w not in self.known]
-        self.kept += sum(map(len, new))
-        # Words that end in white space, or hold the sign for a space, need a text of their own.
-        alone = {w for w in new if w[0].isspace() or w[-1].isspace() or _SPACE in w}
-        for group in ([w for w in new if w not in alone], *([w] for w in alone)):
+            self._forget()
+        cut = [split_words(t) if t else [] for t in texts]
+        self._learn([w for w in set().union(*cut) if w not in self.number])
+        document = np.repeat(np.arange(len(texts)), [*map(len, cut)])
+        word = np.fromiter(map(self.number.__getitem__, chain.from_iterable(cut)), np.int64, len(document))
+        # One changed word leaves its document without tokens.
+        whole = np.ones(len(texts), bool)
+        whole[document[self.sizes[0][word] == 0]] = False
+        return document[whole[document]], word[whole[document]]
+
+    def links(self, document: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Links of documents: ``document << 2 * _SHIFT | pair``, which may repeat, and how
+        many each stands for."""
+        both, occurrences = np.unique(document * len(self.number) + word, return_counts=True)
+        document, word = np.divmod(both, max(1, len(self.number)))
+        own = np.diff(self.first)[word]
+        link = _runs(self.first[word], own)
+        return (np.repeat(document << 2 * _SHIFT, own) | self.pair[link],
+                np.repeat(occurrences, own) * self.times[link])
+
+    def _learn(self, words: list[str]) -> None:
+        # Words beside other white space, or with the sign for a space, need a text of their own.
+        alone = {w for w in words if w[0] == " " or w[-1].isspace() or _SPACE in w}
+        for group in ([w for w in words if w not in alone], *([w] for w in alone)):
             if group and not self._learn_together(group):
                 for word in group:
                     if len(group) == 1 or not self._learn_together([word]):
-                        self.known[word] = b"", b""
+                        self._keep([word], *[np.empty(0, np.int64)] * 2, *[np.zeros(1, np.int64)] * 2)
 
     def _learn_together(self, words: list[str]) -> bool:
-        """Tokenize words in one go; false if that changes any of them."""
-        text = " " + " ".join(words)
-        # The second tokenizer begins each word with a space of its own.
-        ids = [np.array(i, np.int64) for i in (self.first.encode_ordinary(text), [
-            *chain.from_iterable(self.second.encode(words, num_threads=1))])]
-        if b"".join(map(self.pieces.__getitem__, ids[1].tolist())) != text.encode():
+        """Tokenize and align words in one go; false if that changes any of them."""
+        parts = [w if w[0].isspace() else " " + w for w in words]
+        text = "".join(parts)
+        # The second tokenizer begins each text with a space of its own, a token before a line end.
+        found = self.second.encode([w[w[0] == " ":] for w in words], num_threads=1)
+        b = np.array([*chain.from_iterable(i[w[0] == "\n":] for w, i in zip(words, found))], np.int64)
+        if b"".join(map(self.pieces.__getitem__, b.tolist())) != text.encode():
             return False
-        ends = np.cumsum([len(w.encode()) + 1 for w in words])
-        own = []
-        for found, sizes in zip(ids, (self.first_bytes, self.second_bytes)):
-            stops = (4 * np.searchsorted(np.cumsum(sizes[found]), ends, "right")).tolist()
-            data = found.astype("<u4").tobytes()
-            own.append([data[i:j] for i, j in zip([0, *stops], stops)])
-        self.known.update(zip(words, zip(*own)))
+        a = np.array(self.tokenizer.encode_ordinary(text), np.int64)
+        ends = np.cumsum([len(p.encode()) for p in parts])
+        self._keep(words, a, b, *(
+            np.diff(np.searchsorted(np.cumsum(sizes[ids]), ends, "right"), prepend=0)
+            for ids, sizes in ((a, self.first_bytes), (b, self.second_bytes))))
         return True
 
-    def align(self, texts: list[str | None], with_texts: bool = False) -> Links:
-        cut = [split_words(t) if t else [] for t in texts]
-        number = {w: i for i, w in enumerate(dict.fromkeys(chain.from_iterable(cut)))}
-        self.learn(list(number))
-        document = np.repeat(np.arange(len(texts)), [*map(len, cut)])
-        word = np.fromiter(map(number.__getitem__, chain.from_iterable(cut)), np.int64, len(document))
-        ids = [self.known[w] for w in number]
-        # One changed word leaves its document without tokens.
-        changed = np.array([not a for a, _ in ids], bool)
-        whole = np.ones(len(texts), bool)
-        whole[document[changed[word]]] = False
-        used, word = np.unique(word[whole[document]], return_inverse=True)
-        document, ids = document[whole[document]], [ids[i] for i in used.tolist()]
-
-        a, b = (np.frombuffer(b"".join(i[side] for i in ids), "<u4").astype(np.int64) for side in (0, 1))
-        counts = [np.array([len(i[side]) // 4 for i in ids], np.int64) for side in (0, 1)]
+    def _keep(self, words: list[str], a: np.ndarray, b: np.ndarray, tokens_a: np.ndarray,
+              tokens_b: np.ndarray) -> None:
+        """Align the ids of words, given how many each word has, and keep the result."""
         ends_a, ends_b = np.cumsum(self.first_bytes[a]), np.cumsum(self.second_bytes[b])
         cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
         group_a, group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
         group_word = np.zeros(len(cuts), np.int64)
-        group_word[group_a] = np.repeat(np.arange(len(ids)), counts[0])
+        group_word[group_a] = np.repeat(np.arange(len(words)), tokens_a)
         # Each group's distinct ids, as a long group may repeat few of them very often.
         (own_a, times_a), (own_b, times_b) = (
             np.unique(g << _SHIFT | i, return_counts=True) for g, i in ((group_a, a), (group_b, b)))
         first = np.searchsorted(own_b >> _SHIFT, np.arange(len(cuts) + 1))
         group = own_a >> _SHIFT
         partners = np.diff(first)[group]
-        at_a = np.repeat(np.arange(len(own_a)), partners)
-        at_b = np.arange(len(at_a)) + np.repeat(first[group] - np.cumsum(partners) + partners, partners)
-        low = (1 << _SHIFT) - 1
-        return Links(document, word, *counts, np.bincount(group_word, minlength=len(ids)),
-                     group_word[group[at_a]], (own_a[at_a] & low) << _SHIFT | (own_b[at_b] & low),
-                     times_a[at_a] * times_b[at_b],
-                     self._texts(a, b, group_a, group_b, counts[0] + counts[1]) if with_texts else [])
+        at_a, at_b = np.repeat(np.arange(len(own_a)), partners), _runs(first[group], partners)
+        low, times = (1 << _SHIFT) - 1, times_a[at_a] * times_b[at_b]
+        link_word = group_word[group[at_a]]
+
+        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
+        self.kept += sum(map(len, words))
+        self.sizes = np.hstack([self.sizes, [tokens_a, tokens_b, np.bincount(group_word, minlength=len(words)),
+                                             total(link_word, times, len(words))]])
+        self.first = np.append(self.first, self.first[-1] + np.cumsum(np.bincount(link_word, minlength=len(words))))
+        self.pair = np.append(self.pair, (own_a[at_a] & low) << _SHIFT | (own_b[at_b] & low))
+        self.times = np.append(self.times, times)
+        self.texts += self._texts(a, b, group_a, group_b, tokens_a + tokens_b)
 
     def _texts(self, a, b, group_a, group_b, tokens) -> list[str]:
         """Each word's groups as text; every group ends with a semicolon."""
@@ -252,9 +261,11 @@ def count_pairs(docs: DataFrame, tokenizers) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, documents = np.empty(0, np.int64), np.empty(0, np.int64)
         for batch in text_chunks(batches, CHUNK):
-            _, more, _ = _aligner(tokenizers).align(batch.column(1).to_pylist()).by_document()
+            aligner = _aligner(tokenizers)
+            links, _ = aligner.links(*aligner.align(batch.column(1).to_pylist()))
+            more, number = np.unique(np.unique(links) & _PAIR, return_counts=True)
             found, place = np.unique(np.append(pairs, more), return_inverse=True)
-            documents = total(place, np.append(documents, np.ones(len(more), np.int64)), len(found))
+            documents = total(place, np.append(documents, number), len(found))
             pairs = found
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(documents)], ["pair", "documents"])
 
@@ -305,31 +316,34 @@ def _best(pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return counts == highest[pairs >> _SHIFT]
 
 
-SUMS = ["n_a", "n_b", "n_groups", "n_links"]
-
-
 def _align_again(docs: DataFrame, tokenizers, table=None) -> DataFrame:
     """doc_id, the columns in ``SUMS`` and groups; with a ``table`` of counts also n_best
     and count_sum, else each document's pairs and their numbers of links."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, CHUNK):
-            n, links = batch.num_rows, _aligner(tokenizers).align(batch.column(1).to_pylist(), True)
-            words = len(links.groups)
-            by_word = [links.tokens_a, links.tokens_b, links.groups, total(links.link_word, links.times, words)]
+            n, aligner = batch.num_rows, _aligner(tokenizers)
+            document, word = aligner.align(batch.column(1).to_pylist())
+            by_word = [*aligner.sizes]
             if table is not None:
                 hashed, counts, best = table.value
-                number = hashed.numbers(links.pair) if len(links.document) else np.empty(0, np.int64)
-                by_word += [total(links.link_word, links.times * x[number], words) for x in (best, counts)]
-            columns = [pa.array(total(links.document, x[links.word], n)) for x in by_word]
-            ends = np.searchsorted(links.document, np.arange(n + 1)).tolist()
-            own = [*map(links.texts.__getitem__, links.word.tolist())]
-            columns.append(pa.array(["".join(own[i:j])[:-1] for i, j in zip(ends, ends[1:])], pa.string()))
+                used = np.flatnonzero(np.bincount(word))
+                own = np.diff(aligner.first)[used]
+                link = _runs(aligner.first[used], own)
+                number = hashed.numbers(aligner.pair[link])
+                by_word += [total(np.repeat(used, own), aligner.times[link] * x[number], len(aligner.texts))
+                            for x in (best, counts)]
+            columns = [pa.array(total(document, x[word], n)) for x in by_word]
+            ends = np.searchsorted(document, np.arange(n + 1)).tolist()
+            texts = [*map(aligner.texts.__getitem__, word.tolist())]
+            columns.append(pa.array(["".join(texts[i:j])[:-1] for i, j in zip(ends, ends[1:])], pa.string()))
             names = [*SUMS, *(["n_best", "count_sum"] if table is not None else []), "groups"]
             if table is None:
-                document, pairs, times = links.by_document()
-                ends = pa.array(np.searchsorted(document, np.arange(n + 1)), pa.int32())
-                columns += [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (pairs, times)]
+                links, times = aligner.links(document, word)
+                links, place = np.unique(links, return_inverse=True)
+                ends = pa.array(np.searchsorted(links >> 2 * _SHIFT, np.arange(n + 1)), pa.int32())
+                columns += [pa.ListArray.from_arrays(ends, pa.array(x))
+                            for x in (links & _PAIR, total(place, times, len(links)))]
                 names += ["pairs", "times"]
             yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", *names])
 

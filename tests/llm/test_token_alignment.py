@@ -19,6 +19,7 @@ def made_up_texts():
     rng = random.Random(1)
     signs = [*"aAb'sSt12é́ß\x00\x1c\x85\n\t.,!漢😀 ▁", "  ", " the", " ing", " Wort", " <s>", "<0x0A>", "<|endoftext|>", "</s>"]
     return [None, "", " ", "The end.", "The end.", " \n x  y ", "a" * 4000, "the cat " * 2000, "one▁two three",
+            "The cat.\nThe dog\nsat", "\nThe cat", " The cat", "The\n cat \nsat\n\ndown\n", "▁\nThe", "\n", "the\n'S\n1",
             *("".join(rng.choice(signs[:-10] if i % 3 else signs) for _ in range(rng.randrange(1, 40))) for i in range(1500)),
             *(" ".join(rng.choice(["the", "cat", "sat,", "über", "Straße", "l'été", "x12"]) for _ in range(30))
               for _ in range(50))]
@@ -71,6 +72,18 @@ def expected(texts):
     return [(i, *row) for i, row in enumerate(plain_alignment(texts))]
 
 
+def test_words_forgotten_between_texts(expected, monkeypatch):
+    monkeypatch.setattr(token_alignment, "KEPT", 100)
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        aligner = token_alignment.Aligner(
+            token_alignment.read_vocabulary(os.path.join(folder, "byte_bpe_50k.json")), file.read())
+    for text, row in zip(made_up_texts(), expected):
+        _, word = aligner.align([text])
+        assert "".join(aligner.texts[i] for i in word)[:-1] == row[-1]
+        assert aligner.sizes[:, word].sum(axis=1).tolist() == [*row[1:5]]
+
+
 @pytest.mark.parametrize("most_pairs", [1 << 22, 0])
 def test_alignment(docs, expected, most_pairs):
     rows = docs.select("doc_id", "text")
