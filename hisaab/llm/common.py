@@ -39,6 +39,17 @@ def text_chunks(batches: Iterator[pa.RecordBatch], size: int = TEXT_CHUNK) -> It
             yield batch.slice(start, stop - start)
 
 
+def sparing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches; the memory that Arrow keeps for later goes back after each one.
+
+    Python processes outlive their task, and would hold it through the steps that follow.
+    """
+    for batch in batches:
+        yield batch
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def byte_letters() -> dict[str, int]:
     """The printable character that byte-level vocabularies write for each byte."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]

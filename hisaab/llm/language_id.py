@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hisaab.llm.common import read_documents
+from hisaab.llm.common import read_documents, sparing
 
 UNDETERMINED = "und"
 SAMPLE_DOCS = 2000
@@ -183,7 +183,7 @@ def predict(docs: DataFrame, model: LanguageFilter, id_col: str = "doc_id",
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sparing(batches):
             languages, scores = shared.value.predict(batch.column(1).to_pylist())
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(languages, pa.string()), pa.array(scores, pa.float64())],
@@ -205,12 +205,16 @@ def keep_known_languages(docs: DataFrame, model: LanguageFilter) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("string")
-    def language(texts: pd.Series) -> pd.Series:
+    def language(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         """Null for a text in no language, and empty for one in an unknown language."""
-        texts, found = texts.tolist(), shared.value
-        if not found.languages:
-            return pd.Series(["" if n else None for n in found.counts(texts)[0]], dtype=object)
-        return pd.Series([None if k == UNDETERMINED else k for k in found.predict(texts)[0]], dtype=object)
+        found = shared.value
+        for texts in sparing(parts):
+            texts = texts.tolist()
+            if found.languages:
+                named = [None if k == UNDETERMINED else k for k in found.predict(texts)[0]]
+            else:
+                named = ["" if n else None for n in found.counts(texts)[0]]
+            yield pd.Series(named, dtype=object)
 
     # Else Spark would predict once for the filter and again for the column.
     language = language.asNondeterministic()

@@ -32,7 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hisaab.llm.common import byte_letters, id_and_text, read_documents, stored
+from hisaab.llm.common import byte_letters, id_and_text, read_documents, sparing, stored
 
 SEQUENCE_TOKENS = 1024
 END_TOKEN = 2
@@ -135,7 +135,7 @@ def tokenized_pieces(docs: DataFrame, vocabulary: Vocabulary, most: int = SEQUEN
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _tokenizer(shared)
-        for batch in batches:
+        for batch in sparing(batches):
             row, piece, start, length, crc, ids = [], [], [], [], [], []
             for number, text in enumerate(batch.column(1).to_pylist()):
                 tokens, at = encoder.ids(text or "") + end, 0

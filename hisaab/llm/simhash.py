@@ -30,7 +30,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hisaab.llm.common import id_and_text, join_per_key, read_documents, stored
+from hisaab.llm.common import id_and_text, join_per_key, read_documents, sparing, stored
 from hisaab.llm.components import connected_components, stars
 
 SHINGLE_WORDS = 4
@@ -68,7 +68,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
     """(doc_id, text) to (doc_id, fingerprint as a signed long)."""
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sparing(batches):
             texts = batch.column(1).cast(pa.binary()).to_pylist()
             found = np.array([fingerprint(t or b"", shingle_words) for t in texts], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))],
