@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import gc
 import time
 from collections.abc import Iterator
@@ -40,14 +41,19 @@ def text_chunks(batches: Iterator[pa.RecordBatch], size: int = TEXT_CHUNK) -> It
 
 
 def sparing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same batches; the memory that Arrow keeps for later goes back after each one.
+    """The same batches; the memory that Arrow and the C library keep for later goes back
+    after each one.
 
     Python processes outlive their task, and would hold it through the steps that follow.
     """
+    # Only some C libraries have this function.
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
     for batch in batches:
         yield batch
         del batch
         pa.default_memory_pool().release_unused()
+        if trim:
+            trim(0)
 
 
 def byte_letters() -> dict[str, int]:
