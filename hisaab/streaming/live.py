@@ -31,7 +31,7 @@ from hisaab.plans.stored import save_form_rows
 from hisaab.session import fresh_dir
 from hisaab.sources import empty_table, latest_version, read_stored, read_stream, read_table
 from hisaab.streaming.changelog import current_values, merged_path, store_batch
-from hisaab.streaming.copies import first_copies
+from hisaab.streaming.copies import first_copies, keyed_state
 
 TOTAL_COLUMNS = ["income", "expenses", "savings", "net_balance"]
 DEFAULT_TRIGGER = {"processingTime": "1 minute"}
@@ -101,8 +101,9 @@ def start_aggregate(spark: SparkSession, root: str, job: str, work: str,
     def add(batch: DataFrame, batch_id: int) -> None:
         store_batch(report(batch), batch_id, out, keys, values, sums=True)
 
-    return (build(spark, root, max_files).writeStream.queryName(job).foreachBatch(add)
-            .option("checkpointLocation", ckpt).trigger(**(trigger or DEFAULT_TRIGGER)).start())
+    with keyed_state(spark):
+        return (build(spark, root, max_files).writeStream.queryName(job).foreachBatch(add)
+                .option("checkpointLocation", ckpt).trigger(**(trigger or DEFAULT_TRIGGER)).start())
 
 
 def read_aggregate(spark: SparkSession, job: str, work: str) -> DataFrame:

@@ -3,6 +3,8 @@ restart from the checkpoint, with re-delivered copies landing later."""
 
 import os
 import random
+import subprocess
+import sys
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -171,3 +173,35 @@ def test_state_does_not_grow_with_the_rows(spark, tmp_path):
     state = (spark.read.format("statestore").option("stateVarName", "runs").load(str(tmp_path / "state")))
     runs = [np.frombuffer(r.value.runs, np.int64).reshape(-1, 2) for r in state.collect()]
     assert len(runs) == SLOTS and sum(map(len, runs)) == SLOTS + 2
+
+
+PLAIN_SESSION = """
+import sys
+sys.path.insert(0, sys.argv[1])
+from pyspark.sql import SparkSession
+from hisaab.plans import ledger, portfolio
+from hisaab.streaming import live
+spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
+         .config("spark.sql.shuffle.partitions", "2").config("spark.checkpoint.dir", sys.argv[3]).getOrCreate())
+store = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+result = getattr(live, "run_" + sys.argv[4])(spark, sys.argv[2])
+module, report = sys.argv[5].split(".")
+expected = getattr(globals()[module], report)(spark, sys.argv[2]).select(*result.columns)
+assert result.count() and not result.exceptAll(expected).count() and not expected.exceptAll(result).count()
+assert spark.conf.get("spark.sql.streaming.stateStore.providerClass") == store
+spark.stop()
+"""
+
+
+@pytest.mark.parametrize("job, report", [
+    ("ledger_live_totals", "ledger.monthly_type_totals"),
+])
+def test_runs_in_a_session_with_default_settings(data_dir, tmp_path, job, report):
+    """The library is only on the path of the calling program, and the state store is Spark's default."""
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    with open(tmp_path / "log", "w") as log:
+        run = subprocess.run([sys.executable, "-c", PLAIN_SESSION, root, os.path.join(data_dir, "sf0.001"),
+                              str(tmp_path / "work"), job, report],
+                             cwd=tmp_path, env=env, stdin=subprocess.DEVNULL, stdout=log, stderr=log, timeout=300)
+    assert run.returncode == 0, (tmp_path / "log").read_text()[-3000:]
