@@ -196,6 +196,7 @@ spark.stop()
 @pytest.mark.parametrize("job, report", [
     ("ledger_live_totals", "ledger.monthly_type_totals"),
     ("live_category_totals", "ledger.category_totals"),
+    ("live_holdings", "portfolio.portfolio_holdings"),
 ])
 def test_runs_in_a_session_with_default_settings(data_dir, tmp_path, job, report):
     """The library is only on the path of the calling program, and the state store is Spark's default."""
