@@ -117,9 +117,10 @@ def repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS, id_col: str
             names = stored(_repeated(with_names(pairs, ["left", "right"], ["doc_id", "place"])))
     if not told:
         return runs.select("doc_id", "text_key", F.array("place").alias("removed"))
-    told = reduce(DataFrame.unionByName, told)
-    first = told.groupBy("length", "name", "to").agg(
-        F.min(F.struct(*_PLACE)).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Both are read several times below, and would repeat the joins of all lengths each time.
+    told = stored(reduce(DataFrame.unionByName, told).select(*_PLACE, "length", "name", "to"))
+    first = stored(told.groupBy("length", "name", "to").agg(
+        F.min(F.struct(*_PLACE)).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     # A run that overlaps the first copy in its own document is part of it.
     apart = (F.struct("doc_id", "text_key") != F.struct("first.doc_id", "first.text_key")) | (
         F.col("place") >= F.col("first.place") + F.col("length"))

@@ -150,6 +150,17 @@ def test_repeated_lines_against_all_runs(spark):
     assert removed == plain_repeated_lines(texts, 6) and 0 not in removed
 
 
+def test_longer_runs_of_lines_leave_no_more_joins(spark):
+    """Joins of every doubled length are done once, not again by each later step that reads them."""
+    joins = []
+    for line in ("a b c", "a"):
+        text = "\n".join(f"{line}{i}" for i in range(20))
+        found = line_dedup.repeated_lines(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string"), 9)
+        joins.append(found._jdf.queryExecution().optimizedPlan().toString().count("Join"))
+        assert [r["doc_id"] for r in found.collect()] == [2]
+    assert joins[0] == joins[1]
+
+
 def test_shards_are_even(docs, texts):
     rows = sharding.shard(docs.where("doc_id < 10 or doc_id > 11"), shards=4).collect()
     sizes = [sum(r["size"] for r in rows if r["shard"] == s) for s in range(4)]
