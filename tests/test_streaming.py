@@ -176,14 +176,19 @@ def test_state_does_not_grow_with_the_rows(spark, tmp_path):
 
 
 PLAIN_SESSION = """
-import sys
+import datetime, sys
 sys.path.insert(0, sys.argv[1])
 from pyspark.sql import SparkSession
 from hisaab.plans import ledger, portfolio
+from hisaab.sources.schemas import LEDGER_ENTRIES
 from hisaab.streaming import live
 spark = (SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false")
          .config("spark.sql.shuffle.partitions", "2").config("spark.checkpoint.dir", sys.argv[3]).getOrCreate())
 store = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+# Ledger rows made up for this test, every fifth one delivered twice.
+rows = [(i, i % 3, str(i), f"2024-0{i % 9 + 1}-15", ("Income", "Expenses", "Savings")[i % 3], "Stocks", f"{i}.50",
+         "[Ticker: ABC, Qty: 2, Class: Equity]", None, datetime.datetime(2024, 5, 1)) for i in range(60)]
+spark.createDataFrame(rows + rows[::5], LEDGER_ENTRIES).write.parquet(sys.argv[2] + "/ledger_entries.parquet")
 result = getattr(live, "run_" + sys.argv[4])(spark, sys.argv[2])
 module, report = sys.argv[5].split(".")
 expected = getattr(globals()[module], report)(spark, sys.argv[2]).select(*result.columns)
@@ -198,12 +203,12 @@ spark.stop()
     ("live_category_totals", "ledger.category_totals"),
     ("live_holdings", "portfolio.portfolio_holdings"),
 ])
-def test_runs_in_a_session_with_default_settings(data_dir, tmp_path, job, report):
+def test_runs_in_a_session_with_default_settings(tmp_path, job, report):
     """The library is only on the path of the calling program, and the state store is Spark's default."""
     root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     with open(tmp_path / "log", "w") as log:
-        run = subprocess.run([sys.executable, "-c", PLAIN_SESSION, root, os.path.join(data_dir, "sf0.001"),
+        run = subprocess.run([sys.executable, "-c", PLAIN_SESSION, root, str(tmp_path / "tables"),
                               str(tmp_path / "work"), job, report],
                              cwd=tmp_path, env=env, stdin=subprocess.DEVNULL, stdout=log, stderr=log, timeout=300)
     assert run.returncode == 0, (tmp_path / "log").read_text()[-3000:]
