@@ -7,7 +7,8 @@ made at all its positions at once, and the pairs that it makes join the index. A
 merge never makes a pair of a lower rank (``read_vocabulary`` makes sure of it), so
 every word gets the merges that it would get alone, in the same order.
 
-Words are found in pieces between white space, and pieces met before are looked up.
+Words are found in pieces between white space. Pieces and words met lately are looked up,
+so a word is merged once, whatever signs are next to it.
 Normalisation and word patterns are those of the vocabulary file, as the tokenizers
 library applies them; so are the tokens that are looked for in the text before all
 others.
@@ -35,8 +36,9 @@ from pyspark.sql import functions as F
 from hisaab.llm.common import byte_letters, id_and_text, read_documents, text_chunks
 
 VOCABULARY = "word_bpe_49k.json"
-# Characters of pieces that a process keeps with their ids.
-KEPT = 1 << 21
+# Length of the pieces that a process keeps with their ids before it drops older ones, and
+# that of the words.
+KEPT = 3 << 20
 # What Python's split() takes for white space although it is none.
 _SEPARATORS = re.compile("[\x1c-\x1f]")
 _PIECE = re.compile(r"(?:[\x1c-\x1f]|\S)+")
@@ -78,6 +80,24 @@ def read_vocabulary(path: str) -> Vocabulary:
                       content["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"], json.dumps(rules))
 
 
+class Lately:
+    """The ids of keys met lately. Once new ones have ``KEPT`` characters, those not met since
+    the last time go."""
+
+    def __init__(self):
+        self.ids, self.older, self.kept = {}, {}, 0
+
+    def unknown(self, keys: set) -> list:
+        """The keys without ids; ``ids`` has all others until the next call."""
+        if self.kept > KEPT:
+            self.ids, self.older, self.kept = {}, self.ids, 0
+        keys = keys.difference(self.ids)
+        again = keys.intersection(self.older)
+        self.ids.update((k, self.older.pop(k)) for k in again)
+        self.kept += sum(map(len, keys))
+        return list(keys - again)
+
+
 class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         import regex
@@ -97,8 +117,8 @@ class Encoder:
         for rank, (a, b, _) in enumerate(self.merges):
             self.ranks[a][b] = rank
         self.names = {i: t for t, i in (ids | self.added).items()}
-        self.known: dict[str, bytes] = {}
-        self.kept = 0
+        self.pieces, self.merged = Lately(), Lately()
+        self.added_ids = {i: np.array([i], "<u4").tobytes() for i in self.added.values()}
 
     def merge(self, words: list[bytes]) -> list[bytes]:
         """Each word's ids as unsigned 32-bit integers."""
@@ -160,20 +180,18 @@ class Encoder:
 
     def learn(self, pieces: set[str]) -> None:
         """Find the ids of pieces of text without white space."""
-        if self.kept > KEPT:
-            self.known.clear()
-            self.kept = 0
-        new = {p: self.words(p) for p in pieces if p not in self.known}
-        words = list({w for found in new.values() for w in found if isinstance(w, bytes)})
-        ids = dict(zip(words, self.merge(words))) | {i: np.array([i], "<u4").tobytes() for i in self.added.values()}
-        self.known.update((p, b"".join(map(ids.__getitem__, found))) for p, found in new.items())
-        self.kept += sum(map(len, new))
+        new = {p: self.words(p) for p in self.pieces.unknown(pieces)}
+        words = self.merged.unknown({w for found in new.values() for w in found if isinstance(w, bytes)})
+        ids = self.merged.ids
+        ids.update(zip(words, self.merge(words)))
+        ids.update(self.added_ids)
+        self.pieces.ids.update((p, b"".join(map(ids.__getitem__, found))) for p, found in new.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as unsigned 32-bit integers."""
         pieces = [_PIECE.findall(t) if _SEPARATORS.search(t) else t.split() for t in texts]
         self.learn(set().union(*pieces))
-        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+        return [b"".join(map(self.pieces.ids.__getitem__, p)) for p in pieces]
 
     def decode(self, ids: bytes) -> str:
         """The tokens, word ends included, with spaces between them."""

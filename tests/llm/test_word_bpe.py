@@ -47,6 +47,20 @@ def test_words_get_the_same_ids_whatever_was_met_before(path):
     assert [encoder.encode([t])[0] for t in texts] == together
 
 
+def test_words_in_use_are_merged_once(path, monkeypatch):
+    """Each text has the same word with other signs, and a new word; few words are kept."""
+    monkeypatch.setattr(word_bpe, "KEPT", 200)
+    encoder, merged, rng = word_bpe.Encoder(word_bpe.read_vocabulary(path)), [], random.Random(2)
+    merge = encoder.merge
+    monkeypatch.setattr(encoder, "merge", lambda words: merged.extend(words) or merge(words))
+    library = tokenizers.Tokenizer.from_file(path)
+    for _ in range(300):
+        text = f"often{rng.choice('.,!?')} " + "".join(rng.choices("abcdefghij", k=12))
+        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert merged.count(b"often") == 1
+    assert len(encoder.merged.ids) + len(encoder.merged.older) < 60
+
+
 def test_other_vocabularies_are_refused():
     with pytest.raises(ValueError):
         word_bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
